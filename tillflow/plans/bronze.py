@@ -137,8 +137,12 @@ CLOCKS = ["sync_date", "process_date", "load_date"]
 EVENT_KEY = ["store_id", "record_key"]
 
 
-def typed_rows(live: DataFrame, spec: BronzeSpec) -> DataFrame:
-    """Type the payloads of live, deduplicated events into the bronze schema."""
+def typed_rows(live: DataFrame, spec: BronzeSpec, strict: bool = True) -> DataFrame:
+    """Type the payloads of live, deduplicated events into the bronze schema.
+
+    ``strict`` fails the job on a value that cannot be cast; the lenient mode
+    turns such a value into NULL instead.
+    """
     payload = P.parse(F.col("record_data"))
     staged = live.select(
         "store_id", F.col("record_key").alias(spec.key), payload.alias("__payload"), *CLOCKS
@@ -147,7 +151,7 @@ def typed_rows(live: DataFrame, spec: BronzeSpec) -> DataFrame:
     cols: list[Column] = [F.col("store_id"), F.col(spec.key)]
     derived = dict(spec.derived)
     for f in spec.fields:
-        cols.append(f.column(v).alias(f.name))
+        cols.append(f.column(v, strict).alias(f.name))
     typed = staged.select(*cols, *CLOCKS)
     for name, sql in derived.items():
         typed = typed.withColumn(name, F.expr(sql))
@@ -159,9 +163,9 @@ def latest_live(events: DataFrame) -> DataFrame:
     return cdc.drop_deleted(cdc.latest(events, EVENT_KEY))
 
 
-def bronze_table(staging: DataFrame, spec: BronzeSpec) -> DataFrame:
+def bronze_table(staging: DataFrame, spec: BronzeSpec, strict: bool = True) -> DataFrame:
     """The bronze table of ``spec`` over the whole change log."""
-    return typed_rows(latest_live(cdc.route(staging, spec.source)), spec)
+    return typed_rows(latest_live(cdc.route(staging, spec.source)), spec, strict)
 
 
 def changed_event_keys(events: DataFrame, watermark: dt.datetime | None) -> DataFrame:
@@ -169,12 +173,14 @@ def changed_event_keys(events: DataFrame, watermark: dt.datetime | None) -> Data
     return cdc.changed_keys(cdc.since(events, watermark), EVENT_KEY)
 
 
-def rederive(events: DataFrame, changed: DataFrame, spec: BronzeSpec) -> DataFrame:
+def rederive(events: DataFrame, changed: DataFrame, spec: BronzeSpec, strict: bool = True) -> DataFrame:
     """Bronze rows of the changed keys, from their whole history."""
-    return typed_rows(latest_live(cdc.history_of(events, changed, EVENT_KEY)), spec)
+    return typed_rows(latest_live(cdc.history_of(events, changed, EVENT_KEY)), spec, strict)
 
 
-def apply_changes(target: DataFrame, events: DataFrame, changed: DataFrame, spec: BronzeSpec) -> DataFrame:
+def apply_changes(
+    target: DataFrame, events: DataFrame, changed: DataFrame, spec: BronzeSpec, strict: bool = True
+) -> DataFrame:
     """New state of a bronze table after re-deriving the changed keys.
 
     Every changed key leaves the target; the survivors of its whole history
@@ -183,7 +189,7 @@ def apply_changes(target: DataFrame, events: DataFrame, changed: DataFrame, spec
     """
     keys = changed.select(F.col("store_id"), F.col("record_key").alias(spec.key))
     kept = target.join(keys, spec.keys, "left_anti")
-    return kept.unionByName(rederive(events, changed, spec))
+    return kept.unionByName(rederive(events, changed, spec, strict))
 
 
 # ---------------------------------------------------------------- store dimension

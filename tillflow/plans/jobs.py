@@ -189,3 +189,63 @@ def expression_check(spark: SparkSession, folder: str) -> DataFrame:
 def violation_sample(spark: SparkSession, folder: str) -> DataFrame:
     """Up to five report rows breaking the row contract (the caller stops on any)."""
     return quality.violation_sample(_tables(spark, folder)["ra_hourly_sales"])
+
+
+# ------------------------------------------------------------------ pipeline runs
+# These jobs write their tables under a fresh folder inside the session's
+# shared checkpoint folder and return the stored result.
+
+
+def _store(spark: SparkSession):
+    from tillflow.session import shared_root
+    from tillflow.sources.store import TableStore
+
+    configure(spark)
+    return TableStore(spark, shared_root(spark), new=True)
+
+
+def full_rebuild(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly full rebuild from an empty store; returns the stored report."""
+    from tillflow.plans import runs
+
+    return runs.full_rebuild(_store(spark), load_raw(spark, folder))
+
+
+# Anchor date and window of the scheduled run the first-run job performs.
+FIRST_RUN_ANCHOR = "2026-05-20"
+FIRST_RUN_DAYS_BEFORE = 2
+
+
+def first_run_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The scheduled incremental run against an empty store."""
+    import datetime as dt
+
+    from tillflow.plans import runs
+
+    anchor = dt.date.fromisoformat(FIRST_RUN_ANCHOR)
+    return runs.incremental_run(_store(spark), load_raw(spark, folder), anchor, FIRST_RUN_DAYS_BEFORE)
+
+
+def bronze_layer_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the six bronze tables; live rows and watermark per table and store."""
+    from tillflow.plans import runs
+
+    return runs.build_bronze(_store(spark), load_raw(spark, folder))
+
+
+def daily_replay_catchup(spark: SparkSession, folder: str) -> DataFrame:
+    """Replay the ticket change log one landing day at a time into an empty store."""
+    from tillflow.plans import runs
+
+    return runs.replay_daily(_store(spark), load_raw(spark, folder).staging)
+
+
+def clustered_layout_write(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the enriched line table in month folders sorted by store and close
+    time, and read it back with its declared schema."""
+    from tillflow.plans import maintenance
+
+    t = _tables(spark, folder)
+    return maintenance.write_clustered(
+        _store(spark), "ticketline_sales", t["ticketline_sales"], "process_date", ["store_id", "date_close"]
+    )

@@ -226,7 +226,7 @@ def org_daily_sales(report: DataFrame) -> DataFrame:
     )
 
 
-def _full_outer(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+def full_outer_null_safe(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     """Full outer join on ``keys`` compared null-safely, keys coalesced."""
     r = right.select(*[F.col(k).alias(f"__r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
     cond = None
@@ -247,7 +247,7 @@ def gross_sales_reconciliation(report: DataFrame, line_sales: DataFrame) -> Data
         .groupBy(*keys)
         .agg(F.sum("line_total").cast("decimal(38,8)").alias("line_gross"))
     )
-    both = _full_outer(gold_side, line_side, keys)
+    both = full_outer_null_safe(gold_side, line_side, keys)
     return both.withColumn("matches", F.col("report_gross").eqNullSafe(F.col("line_gross")))
 
 
@@ -261,7 +261,7 @@ def daily_customer_crosscheck(daily: DataFrame, report: DataFrame) -> DataFrame:
         .groupBy(*keys)
         .agg(F.sum("customer_count").cast("bigint").alias("hourly_customer_sum"))
     )
-    return _full_outer(d, h, keys).select("store_id", "sale_date", "daily_customers", "hourly_customer_sum")
+    return full_outer_null_safe(d, h, keys).select("store_id", "sale_date", "daily_customers", "hourly_customer_sum")
 
 
 def synth_key_collisions(report: DataFrame) -> DataFrame:

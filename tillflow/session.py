@@ -37,3 +37,25 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "tillf
     for k, v in JOB_SETTINGS.items():
         builder = builder.config(k, v)
     return builder.getOrCreate()
+
+
+def shared_root(spark: SparkSession, label: str = "tillflow") -> str:
+    """A fresh folder for one run's tables, under the cluster's checkpoint folder.
+
+    The folder named by ``spark.checkpoint.dir`` is shared by every executor,
+    so tables written there survive the loss of any machine.  A local session
+    without that setting gets a temporary folder of its own; on a cluster the
+    setting is required.
+    """
+    import tempfile
+    import uuid
+
+    sc = spark.sparkContext
+    base = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not base:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        base = tempfile.mkdtemp(prefix="tillflow-")
+        sc.setCheckpointDir(base)
+        base = sc.getCheckpointDir() or base
+    return f"{base.rstrip('/')}/{label}-{uuid.uuid4().hex[:10]}"
