@@ -249,3 +249,35 @@ def clustered_layout_write(spark: SparkSession, folder: str) -> DataFrame:
     return maintenance.write_clustered(
         _store(spark), "ticketline_sales", t["ticketline_sales"], "process_date", ["store_id", "date_close"]
     )
+
+
+# ------------------------------------------------------------------ streams
+
+
+def stream_pos_bronze(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep the five POS bronze tables current from the change log stream;
+    returns the live keys with their clocks once the stream has caught up."""
+    from tillflow.streaming import cdc_streams
+
+    store = _store(spark)
+    cdc_streams.run_pos_bronze_stream(spark, folder, store)
+    return cdc_streams.live_keys(store)
+
+
+def stream_tenant_stores(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep the store dimension current from the store and organisation log streams."""
+    from tillflow.streaming import cdc_streams
+
+    store = _store(spark)
+    cdc_streams.run_store_log_streams(spark, folder, store)
+    return store.read("tenant_stores")
+
+
+def stream_hourly_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """The hourly report maintained from the three log streams."""
+    from tillflow.streaming import cdc_streams
+
+    store = _store(spark)
+    cdc_streams.run_store_log_streams(spark, folder, store, refresh_derived=True)
+    cdc_streams.run_pos_bronze_stream(spark, folder, store, refresh_derived=True)
+    return store.read("ra_hourly_sales")
