@@ -125,12 +125,19 @@ class TableStore:
         return self._load().get(name)
 
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
-        """Current snapshot of a table; a missing table reads as empty."""
-        schema = schema or schemas.TABLE_SCHEMAS[name]
+        """Current snapshot of a table; a missing table reads as empty.
+
+        Tables of the pipeline are read with their declared schema; other
+        tables with the schema stored in their files.
+        """
+        schema = schema or schemas.TABLE_SCHEMAS.get(name)
         c = self._load().get(name)
         if c is None or c.path is None:
+            if schema is None:
+                raise KeyError(f"table {name} does not exist and has no declared schema")
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(c.path)
+        reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
+        return reader.parquet(c.path)
 
     def watermark(self, name: str) -> dt.datetime | None:
         c = self._load().get(name)
