@@ -70,9 +70,9 @@ def compute(name: str, up: Upstream) -> DataFrame:
     raise KeyError(name)
 
 
-def bronze_tables(raw: RawInputs) -> dict[str, DataFrame]:
+def bronze_tables(raw: RawInputs, strict: bool = True) -> dict[str, DataFrame]:
     """The six bronze tables over the whole input."""
-    out = {s.table: bronze.bronze_table(raw.staging, s) for s in bronze.POS_SPECS}
+    out = {s.table: bronze.bronze_table(raw.staging, s, strict) for s in bronze.POS_SPECS}
     out["tenant_stores"] = bronze.tenant_stores(raw.stores, raw.orgs)
     return out
 
@@ -80,8 +80,8 @@ def bronze_tables(raw: RawInputs) -> dict[str, DataFrame]:
 class LazyTables(Mapping):
     """All sixteen tables over the raw logs, each built on first use."""
 
-    def __init__(self, raw: RawInputs):
-        self._built: dict[str, DataFrame] = dict(bronze_tables(raw))
+    def __init__(self, raw: RawInputs, strict: bool = True):
+        self._built: dict[str, DataFrame] = dict(bronze_tables(raw, strict))
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._built:
@@ -95,5 +95,6 @@ class LazyTables(Mapping):
         return len(ALL_TABLES)
 
 
-def build_all(raw: RawInputs) -> LazyTables:
-    return LazyTables(raw)
+def build_all(raw: RawInputs, strict: bool = True) -> LazyTables:
+    """All sixteen tables; ``strict=False`` types bronze payloads leniently."""
+    return LazyTables(raw, strict)

@@ -317,10 +317,12 @@ def reprocess_org(store: TableStore, raw: RawInputs, org_id: str) -> DataFrame:
     return store.read(GOLD_TABLE)
 
 
-def apply_cdc_increment(store: TableStore, staging: DataFrame, spec: bronze.BronzeSpec = bronze.TICKETS) -> DataFrame:
+def apply_cdc_increment(
+    store: TableStore, staging: DataFrame, spec: bronze.BronzeSpec = bronze.TICKETS, strict: bool = True
+) -> DataFrame:
     """Apply events landed at or after the stored watermark to one bronze table,
     then advance the watermark (in the same commit as the new snapshot)."""
-    p = Pipeline(store, RawInputs(staging, None, None))
+    p = Pipeline(store, RawInputs(staging, None, None), strict)
     events = cdc.route(staging, spec.source)
     changed = bronze.changed_event_keys(events, store.watermark(spec.table))
     planned = p._apply_keys(spec, events, changed)
