@@ -33,6 +33,14 @@ UPSTREAM: dict[str, list[str]] = {
         "invoice_fact",
     ],
     "store_hourly_sales": ["ticketline_sales"],
+    "org_daily_sales": ["ra_hourly_sales"],
+    "gross_sales_reconciliation": ["ra_hourly_sales", "ticketline_sales"],
+    "daily_customer_crosscheck": ["daily_customer_cnt", "ra_hourly_sales"],
+    "synth_key_collisions": ["ra_hourly_sales"],
+    "tenant_scope_filter": ["ticketline_sales", "tenant_stores"],
+    "accepted_values_check": ["customer_first_tx", "ra_hourly_sales"],
+    "unique_key_check": ["tenant_stores", "ticket_sales", "ticketline_taxes", "customer_first_tx", "ra_hourly_sales"],
+    "expression_check": ["ra_hourly_sales", "bronze_tickets"],
 }
 
 
