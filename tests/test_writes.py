@@ -96,3 +96,12 @@ def test_replay_resumes_after_the_last_committed_day(spark, store, sample_dir):
     out = runs.replay_daily(resumed, staging)
     assert out.exceptAll(bronze.bronze_table(staging, bronze.TICKETS)).isEmpty()
     assert bronze.bronze_table(staging, bronze.TICKETS).exceptAll(out).isEmpty()
+
+
+def test_replace_keys_matches_the_window_upsert(spark):
+    target = _frame(spark, [("1", "a", 1), ("1", "b", 2), ("1", None, 3), ("2", "b", 4)])
+    source = _frame(spark, [("1", "b", 20), ("1", "b", 21), ("1", None, 30), ("3", "c", 40)])
+    a = W.replace_keys(target, source, ["store_id", "ticket_id"])
+    b = W.upsert(target, source, ["store_id", "ticket_id"], allow_duplicates=True)
+    assert sorted(map(tuple, a.state.collect()), key=str) == sorted(map(tuple, b.state.collect()), key=str)
+    assert a.counts()["removed"] == 2 and a.counts()["staged"] == 4

@@ -80,6 +80,32 @@ def upsert(target: DataFrame, source: DataFrame, keys: list[str], allow_duplicat
     return Planned(state, {"upsert": obs}, {"removed": 0})
 
 
+def replace_keys(target: DataFrame, source: DataFrame, keys: list[str]) -> Planned:
+    """Remove every target row whose key (null-safe) occurs in the source, then
+    insert every source row: an upsert where a key repeated in the source
+    replaces all rows of that key.
+
+    Built for a small source against a large target: the distinct source keys
+    are broadcast after a size check, so the target is scanned once and never
+    shuffled; above the bound the anti-join falls back to a shuffle join.
+    Counts: staged = inserted = source rows, removed = target rows replaced.
+    """
+    if not keys:
+        raise WriteError("a keyed replace needs at least one key column")
+    probe = source.select(*[F.col(k).alias(f"__key_{i}") for i, k in enumerate(keys)]).distinct()
+    probe = broadcast_if_small(probe.withColumn("__hit", F.lit(True)))
+    cond = None
+    for i, k in enumerate(keys):
+        c = target[k].eqNullSafe(probe[f"__key_{i}"])
+        cond = c if cond is None else cond & c
+    t_obs, s_obs = Observation("keys_target"), Observation("keys_source")
+    tagged = target.join(probe, cond, "left").observe(t_obs, F.count_if(F.col("__hit").isNotNull()).alias("removed"))
+    kept = tagged.where(F.col("__hit").isNull()).select(*[target[c] for c in target.columns])
+    fresh = source.observe(s_obs, F.count(F.lit(1)).alias("staged"))
+    state = kept.unionByName(fresh.select(*target.columns))
+    return Planned(state, {"target": t_obs, "source": s_obs}, {"updated": 0})
+
+
 def in_scope(pred: Column) -> Column:
     """A scope predicate where NULL counts as out of scope."""
     return F.coalesce(pred, F.lit(False))

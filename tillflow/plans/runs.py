@@ -161,17 +161,17 @@ class Pipeline:
         """Upsert silver rows whose scope date lies in the window; replace the
         window in the daily customer table and the report."""
         for name in DERIVED_TABLES:
-            fresh = fresh_rows(name, self.up, window)
+            # Staged once: the fresh rows feed both the key probe and the insert.
+            fresh = self.store.stage(fresh_rows(name, self.up, window), f"{name}-fresh")
             target = self.up(name)
             if name in WINDOW_REPLACED:
                 planned = W.replace_where(target, fresh, window.contains(WINDOW_REPLACED[name]))
-                counts = lambda p=planned: W.finish_replace_counts(p.counts())
                 op = "replace_window"
             else:
-                planned = W.upsert(target, fresh, MERGE_KEYS[name], allow_duplicates=True)
-                counts = planned.counts
+                planned = W.replace_keys(target, fresh, MERGE_KEYS[name])
                 op = "upsert"
-            self.store.write(name, planned.state, op, counts=counts, layout=_layout(name))
+            self.store.write(name, planned.state, op, layout=_layout(name),
+                             counts=lambda p=planned: W.finish_replace_counts(p.counts()))
 
     # ---------------------------------------------------------------- tenants
     def reprocess_stores(self, stores: DataFrame) -> None:
@@ -261,9 +261,10 @@ def full_rebuild(store: TableStore, raw: RawInputs, strict: bool = True) -> Data
     """Apply pending changes to bronze, overwrite the store dimension, every
     silver table and the report.  Returns the stored report."""
     p = Pipeline(store, raw, strict)
-    p.bronze_since_watermark()
-    p.tenant_stores_overwrite()
-    p.overwrite_derived()
+    with store.transaction():
+        p.bronze_since_watermark()
+        p.tenant_stores_overwrite()
+        p.overwrite_derived()
     return store.read(GOLD_TABLE)
 
 
@@ -272,9 +273,10 @@ def incremental_run(store: TableStore, raw: RawInputs, anchor: dt.date, days_bef
     the anchor date and ``days_before`` days before it.  Against an empty store
     this is the first-run load: every target reads as empty and is created."""
     p = Pipeline(store, raw)
-    p.bronze_since_watermark()
-    p.tenant_stores_overwrite()
-    p.refresh_window(DateWindow.ending(anchor, days_before))
+    with store.transaction():
+        p.bronze_since_watermark()
+        p.tenant_stores_overwrite()
+        p.refresh_window(DateWindow.ending(anchor, days_before))
     return store.read(GOLD_TABLE)
 
 
@@ -289,9 +291,10 @@ def range_backfill(store: TableStore, raw: RawInputs, anchor: dt.date, days_befo
     neither used nor moved; silver and gold follow the window rules."""
     window = DateWindow.ending(anchor, days_before)
     p = Pipeline(store, raw)
-    p.bronze_window(window)
-    p.tenant_stores_overwrite()
-    p.refresh_window(window)
+    with store.transaction():
+        p.bronze_window(window)
+        p.tenant_stores_overwrite()
+        p.refresh_window(window)
     return store.read(GOLD_TABLE)
 
 
@@ -299,7 +302,8 @@ def reprocess_store(store: TableStore, raw: RawInputs, store_id: str) -> DataFra
     """Rebuild one store everywhere from its full history; other stores untouched."""
     spark = raw.staging.sparkSession
     stores = spark.createDataFrame([(store_id,)], "store_id string")
-    Pipeline(store, raw).reprocess_stores(stores)
+    with store.transaction():
+        Pipeline(store, raw).reprocess_stores(stores)
     return store.read(GOLD_TABLE)
 
 
@@ -313,7 +317,9 @@ def org_scope(store: TableStore, raw: RawInputs, org_id: str) -> DataFrame:
 def reprocess_org(store: TableStore, raw: RawInputs, org_id: str) -> DataFrame:
     """Rebuild every store of an organisation; the store list is resolved once
     (and staged) before any write."""
-    Pipeline(store, raw).reprocess_stores(org_scope(store, raw, org_id))
+    scope = store.stage(org_scope(store, raw, org_id), "org-scope")
+    with store.transaction():
+        Pipeline(store, raw).reprocess_stores(scope)
     return store.read(GOLD_TABLE)
 
 
@@ -370,8 +376,9 @@ def replay_daily(store: TableStore, staging: DataFrame, spec: bronze.BronzeSpec
 def build_bronze(store: TableStore, raw: RawInputs) -> DataFrame:
     """Build the six bronze tables and report live rows and watermark per table and store."""
     p = Pipeline(store, raw)
-    p.bronze_since_watermark()
-    p.tenant_stores_overwrite()
+    with store.transaction():
+        p.bronze_since_watermark()
+        p.tenant_stores_overwrite()
     parts = []
     for spec in bronze.POS_SPECS:
         parts.append(

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -77,6 +78,7 @@ class TableStore:
         self.run_id = uuid.uuid4().hex[:12]
         self._latest: dict[str, Commit] | None = {} if new else None
         self._seq = 0
+        self._pending: list[Commit] | None = None
 
     # ------------------------------------------------------------ control table
     @property
@@ -107,9 +109,41 @@ class TableStore:
 
     def _append(self, commit: Commit) -> None:
         commit.committed_at = dt.datetime.now()
-        row = self.spark.createDataFrame([tuple(getattr(commit, f.name) for f in CONTROL_SCHEMA.fields)], CONTROL_SCHEMA)
-        row.coalesce(1).write.mode("append").parquet(self.control_path)
         self._load()[commit.table_name] = commit
+        if self._pending is not None:
+            self._pending.append(commit)
+        else:
+            self._flush([commit])
+
+    def _flush(self, commits: list[Commit]) -> None:
+        rows = [tuple(getattr(c, f.name) for f in CONTROL_SCHEMA.fields) for c in commits]
+        if rows:
+            self.spark.createDataFrame(rows, CONTROL_SCHEMA).coalesce(1).write.mode("append").parquet(
+                self.control_path
+            )
+
+    @contextmanager
+    def transaction(self):
+        """Group the commits of several writes into one control-table append.
+
+        Inside the block later writes already read the new snapshots; the
+        switch becomes visible to other readers only when the block ends
+        without an error.  If it fails, the control table is unchanged and
+        every table keeps its previous snapshot.
+        """
+        if self._pending is not None:
+            yield self
+            return
+        self._pending = []
+        before = dict(self._load())
+        try:
+            yield self
+        except BaseException:
+            self._latest = before
+            self._pending = None
+            raise
+        pending, self._pending = self._pending, None
+        self._flush(pending)
 
     def _next_seq(self) -> int:
         self._load()

@@ -125,9 +125,10 @@ def run_pos_bronze_stream(spark: SparkSession, folder: str, store: TableStore, r
     state = StreamState(store)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        stores = state.apply_pos_batch(batch, batch_id)
-        if refresh_derived:
-            state.refresh_stores(stores)
+        with store.transaction():
+            stores = state.apply_pos_batch(batch, batch_id)
+            if refresh_derived:
+                state.refresh_stores(stores)
 
     query = (
         read_log_stream(spark, folder, POS_STAGING)
@@ -143,18 +144,22 @@ def run_store_log_streams(spark: SparkSession, folder: str, store: TableStore, r
     """Consume the store and organisation logs until caught up."""
     state = StreamState(store)
 
+    def apply(name: str, batch: DataFrame, batch_id: int) -> None:
+        before = store.read("tenant_stores")
+        state.land(name, batch, batch_id)
+        state.refresh_store_dimension()
+        if refresh_derived:
+            # Stores whose dimension row changed, appeared or disappeared.
+            after = store.read("tenant_stores")
+            changed = before.exceptAll(after).select("store_id").unionByName(
+                after.exceptAll(before).select("store_id")
+            )
+            state.refresh_stores(changed)
+
     def handler(name: str):
         def on_batch(batch: DataFrame, batch_id: int) -> None:
-            before = store.read("tenant_stores")
-            state.land(name, batch, batch_id)
-            state.refresh_store_dimension()
-            if refresh_derived:
-                # Stores whose dimension row changed, appeared or disappeared.
-                after = store.read("tenant_stores")
-                changed = before.exceptAll(after).select("store_id").unionByName(
-                    after.exceptAll(before).select("store_id")
-                )
-                state.refresh_stores(changed)
+            with store.transaction():
+                apply(name, batch, batch_id)
 
         return on_batch
 
