@@ -66,7 +66,7 @@ def test_window_recompute_equals_filtered_full_model(rebuilt):
     for name in DERIVED_TABLES:
         col = scope.get(name, "process_date")
         full = compute(name, rebuilt.read)
-        naive = full.where(window.contains(col)) if col else full
+        naive = full.where(window.scope(col)) if col else full
         assert same_rows(runs.fresh_rows(name, rebuilt.read, window), naive), name
 
 

@@ -22,11 +22,10 @@ def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Da
 
 
 def sum_if(cond: Column, value: Column, type_: str) -> Column:
-    """Sum of ``value`` where ``cond`` is true, 0 elsewhere (false or NULL).
+    """Sum of ``value`` where ``cond`` is true and of 0 where it is false or NULL.
 
-    A row with a true condition and a NULL value adds nothing, so a group
-    whose only true rows hold NULL still sums to 0 via the other rows, and a
-    group with no non-null term at all sums to NULL.
+    NULL values are skipped like in any sum, so the result is NULL only when
+    every row has a true condition and a NULL value.
     """
     return F.sum(F.when(cond, value).otherwise(F.lit(0).cast(type_)))
 

@@ -153,6 +153,17 @@ def hourly_sales_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     return reports.hourly_sales_anomalies(_tables(spark, folder)["ra_hourly_sales"])
 
 
+def ticket_header_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Ticket payload totals beside the sums of the ticket's lines and taxes."""
+    t = _tables(spark, folder)
+    return reports.ticket_header_reconciliation(t["bronze_tickets"], t["ticketline_sales"], t["ticketline_taxes"])
+
+
+def store_day_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily sales per store from the hourly report."""
+    return reports.store_day_sales(_tables(spark, folder)["ra_hourly_sales"])
+
+
 def tenant_scope_filter(spark: SparkSession, folder: str, org_id: str = DEFAULT_SCOPE_ORG) -> DataFrame:
     """Enriched lines of the stores of one organisation, decided by the store dimension."""
     t = _tables(spark, folder)

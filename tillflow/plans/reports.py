@@ -358,3 +358,63 @@ def tenant_scope_filter(table: DataFrame, stores: DataFrame, org_id: str) -> Dat
     """Rows of ``table`` whose store belongs to ``org_id`` in the store dimension."""
     scope = broadcast_if_small(stores_of_org(stores, org_id=org_id))
     return table.join(scope, "store_id", "left_semi")
+
+
+def ticket_header_reconciliation(tickets: DataFrame, line_sales: DataFrame, line_taxes: DataFrame) -> DataFrame:
+    """Per live ticket: header totals from the ticket payload beside the sums of
+    its enriched lines and tax entries.
+
+    A ticket whose lines were lost, or whose header was not updated after a
+    line change, shows a gap between ``header_subtotal`` and ``line_gross``
+    (or between ``header_tax`` and ``line_tax``).  Lines and taxes are rolled
+    up per ticket before the join, so each side is one row per ticket.
+    """
+    keys = ["store_id", "ticket_id"]
+    lines = line_sales.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("line_total").cast("decimal(38,8)").alias("line_gross"),
+        F.sum("discount_amount").cast("decimal(38,4)").alias("line_discounts"),
+    )
+    taxes = line_taxes.groupBy(*keys).agg(F.sum("tax_amount").cast("decimal(38,4)").alias("line_tax"))
+    header = tickets.select(
+        "store_id",
+        F.col("id").alias("ticket_id"),
+        F.col("ticket_id").alias("ticket_key"),
+        F.col("subtotal").alias("header_subtotal"),
+        F.col("discount_amount").alias("header_discounts"),
+        F.col("tax_total").alias("header_tax"),
+    )
+    joined = header.join(lines, keys, "left").join(taxes, keys, "left")
+    return joined.select(
+        "store_id",
+        "ticket_key",
+        "ticket_id",
+        F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"),
+        "header_subtotal",
+        "line_gross",
+        "header_discounts",
+        "line_discounts",
+        "header_tax",
+        "line_tax",
+        # Narrowed before subtracting so Spark keeps every decimal place.
+        (F.col("line_gross").cast("decimal(30,8)") - F.col("header_subtotal")).cast("decimal(38,8)").alias("subtotal_gap"),
+        (F.col("line_tax").cast("decimal(30,4)") - F.col("header_tax")).cast("decimal(38,4)").alias("tax_gap"),
+    )
+
+
+def store_day_sales(report: DataFrame) -> DataFrame:
+    """Per store and sale date: tickets, units, gross and net sales, tax and cost
+    of goods, summed from the hourly report (hours of open tickets excluded)."""
+    return (
+        report.where(F.col("hour_close").isNotNull())
+        .withColumn("sale_date", F.to_date("hour_close"))
+        .groupBy("org_id", "store_id", "sale_date")
+        .agg(
+            F.sum("ticket_count").cast("bigint").alias("tickets"),
+            F.sum("units_sold").cast("decimal(38,4)").alias("units_sold"),
+            F.sum("gross_sales").cast("decimal(38,8)").alias("gross_sales"),
+            F.sum("net_sales").cast("decimal(38,8)").alias("net_sales"),
+            F.sum("taxes").cast("decimal(38,4)").alias("taxes"),
+            F.sum("cost_with_excise").cast("decimal(38,4)").alias("cost_with_excise"),
+        )
+    )

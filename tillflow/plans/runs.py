@@ -31,7 +31,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tillflow.operators import cdc
+from tillflow.operators import cdc, filters
 from tillflow.operators import writes as W
 from tillflow.operators.relational import broadcast_if_small, null_safe_keys
 from tillflow.plans import bronze, gold, reports, silver
@@ -51,6 +51,9 @@ MERGE_KEYS: dict[str, list[str]] = {
     "invoice_fact": ["store_id", "ticket_id"],
 }
 
+# Scope columns typed as dates (the others are timestamps).
+DATE_COLUMNS = {"sale_date"}
+
 # Tables whose date column is part of the grain: a window run replaces the
 # whole window there, so a group that moved out of it disappears.
 WINDOW_REPLACED: dict[str, str] = {"daily_customer_cnt": "sale_date", GOLD_TABLE: "hour_close"}
@@ -67,8 +70,15 @@ class DateWindow:
         return cls(anchor - dt.timedelta(days=days_before), anchor)
 
     def contains(self, column: str) -> Column:
-        d = F.to_date(F.col(column))
-        return d.between(F.lit(self.start), F.lit(self.end))
+        """The calendar date of a timestamp column lies in the window (pushable form)."""
+        return filters.in_range(column, self.start, self.end)
+
+    def contains_date(self, column: str) -> Column:
+        """A date column lies in the window."""
+        return filters.in_date_range(column, self.start, self.end)
+
+    def scope(self, column: str) -> Column:
+        return self.contains_date(column) if column in DATE_COLUMNS else self.contains(column)
 
 
 def _gold_layout(df: DataFrame):
@@ -165,7 +175,7 @@ class Pipeline:
             fresh = self.store.stage(fresh_rows(name, self.up, window), f"{name}-fresh")
             target = self.up(name)
             if name in WINDOW_REPLACED:
-                planned = W.replace_where(target, fresh, window.contains(WINDOW_REPLACED[name]))
+                planned = W.replace_where(target, fresh, window.scope(WINDOW_REPLACED[name]))
                 op = "replace_window"
             else:
                 planned = W.replace_keys(target, fresh, MERGE_KEYS[name])

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions import rules
+from tillflow.operators.filters import require
 from tillflow.operators.relational import broadcast_if_small, sum_if
 from tillflow.sources import schemas
 
@@ -116,7 +117,7 @@ def ticketline_tax_totals(line_taxes: DataFrame) -> DataFrame:
 
 
 def _known_closed(tickets: DataFrame) -> DataFrame:
-    return tickets.where(F.col("customer_id").isNotNull() & F.col("date_close").isNotNull())
+    return require(tickets, ["customer_id", "date_close"])
 
 
 def customer_first_tx_timestamp(tickets: DataFrame) -> DataFrame:

@@ -41,6 +41,8 @@ UPSTREAM: dict[str, list[str]] = {
     "accepted_values_check": ["customer_first_tx", "ra_hourly_sales"],
     "unique_key_check": ["tenant_stores", "ticket_sales", "ticketline_taxes", "customer_first_tx", "ra_hourly_sales"],
     "expression_check": ["ra_hourly_sales", "bronze_tickets"],
+    "store_day_sales": ["ra_hourly_sales"],
+    "ticket_header_reconciliation": ["bronze_tickets", "ticketline_sales", "ticketline_taxes"],
 }
 
 
