@@ -52,8 +52,7 @@ class BronzeSpec:
     source: str  # table_name in the change log
     key: str  # name given to record_key
     fields: tuple[Field, ...]
-    derived: tuple[tuple[str, str], ...] = ()  # (name, SQL over typed fields), placed after `after`
-    after: str | None = None
+    derived: tuple[tuple[str, str], ...] = ()  # (name, SQL over the typed fields)
 
     @property
     def keys(self) -> list[str]:
@@ -98,7 +97,6 @@ TICKET_LINES = BronzeSpec(
     + _money("discount_amount", "return_amount")
     + (Field("cost", "cost_per_unit", MONEY, True),),
     derived=(("line_total", "quantity * unit_price"),),
-    after="unit_price",
 )
 
 TAX_LOG = BronzeSpec(

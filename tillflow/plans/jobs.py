@@ -2,18 +2,23 @@
 change logs (``pos_staging``, ``platform_organization_entity`` and
 ``platform_organization_organization`` as Parquet) and returns a DataFrame.
 
-These jobs compute over the whole input and write nothing; the pipeline runs
-that store tables live in :mod:`tillflow.plans.runs`.
+Most jobs compute over the whole input and write nothing.  The pipeline and
+stream jobs at the end write their tables into a fresh store under the
+session's shared checkpoint folder and return the stored result.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tillflow.plans import quality, reports
+from tillflow.plans import maintenance, quality, reports, runs
 from tillflow.plans.models import build_all
-from tillflow.session import configure
+from tillflow.session import configure, shared_root
 from tillflow.sources.raw import load_raw
+from tillflow.sources.store import TableStore
+from tillflow.streaming import cdc_streams
 
 # Organisation whose stores the tenant-scope job selects by default.
 DEFAULT_SCOPE_ORG = "9003"
@@ -208,17 +213,12 @@ def violation_sample(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _store(spark: SparkSession):
-    from tillflow.session import shared_root
-    from tillflow.sources.store import TableStore
-
     configure(spark)
     return TableStore(spark, shared_root(spark), new=True)
 
 
 def full_rebuild(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly full rebuild from an empty store; returns the stored report."""
-    from tillflow.plans import runs
-
     return runs.full_rebuild(_store(spark), load_raw(spark, folder))
 
 
@@ -229,33 +229,23 @@ FIRST_RUN_DAYS_BEFORE = 2
 
 def first_run_load(spark: SparkSession, folder: str) -> DataFrame:
     """The scheduled incremental run against an empty store."""
-    import datetime as dt
-
-    from tillflow.plans import runs
-
     anchor = dt.date.fromisoformat(FIRST_RUN_ANCHOR)
     return runs.incremental_run(_store(spark), load_raw(spark, folder), anchor, FIRST_RUN_DAYS_BEFORE)
 
 
 def bronze_layer_build(spark: SparkSession, folder: str) -> DataFrame:
     """Build the six bronze tables; live rows and watermark per table and store."""
-    from tillflow.plans import runs
-
     return runs.build_bronze(_store(spark), load_raw(spark, folder))
 
 
 def daily_replay_catchup(spark: SparkSession, folder: str) -> DataFrame:
     """Replay the ticket change log one landing day at a time into an empty store."""
-    from tillflow.plans import runs
-
     return runs.replay_daily(_store(spark), load_raw(spark, folder).staging)
 
 
 def clustered_layout_write(spark: SparkSession, folder: str) -> DataFrame:
     """Store the enriched line table in month folders sorted by store and close
     time, and read it back with its declared schema."""
-    from tillflow.plans import maintenance
-
     t = _tables(spark, folder)
     return maintenance.write_clustered(
         _store(spark), "ticketline_sales", t["ticketline_sales"], "process_date", ["store_id", "date_close"]
@@ -268,8 +258,6 @@ def clustered_layout_write(spark: SparkSession, folder: str) -> DataFrame:
 def stream_pos_bronze(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the five POS bronze tables current from the change log stream;
     returns the live keys with their clocks once the stream has caught up."""
-    from tillflow.streaming import cdc_streams
-
     store = _store(spark)
     cdc_streams.run_pos_bronze_stream(spark, folder, store)
     return cdc_streams.live_keys(store)
@@ -277,8 +265,6 @@ def stream_pos_bronze(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_tenant_stores(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the store dimension current from the store and organisation log streams."""
-    from tillflow.streaming import cdc_streams
-
     store = _store(spark)
     cdc_streams.run_store_log_streams(spark, folder, store)
     return store.read("tenant_stores")
@@ -286,8 +272,6 @@ def stream_tenant_stores(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_hourly_sales(spark: SparkSession, folder: str) -> DataFrame:
     """The hourly report maintained from the three log streams."""
-    from tillflow.streaming import cdc_streams
-
     store = _store(spark)
     cdc_streams.run_store_log_streams(spark, folder, store, refresh_derived=True)
     cdc_streams.run_pos_bronze_stream(spark, folder, store, refresh_derived=True)

@@ -118,7 +118,7 @@ class Pipeline:
             watermark_col="load_date" if advance else None,
         )
 
-    def _apply_keys(
+    def apply_keys(
         self, spec: bronze.BronzeSpec, events: DataFrame, changed: DataFrame, stage: bool = True
     ) -> W.Planned:
         """Remove the changed keys from the stored table, insert their survivors.
@@ -143,7 +143,7 @@ class Pipeline:
         for spec in bronze.POS_SPECS:
             events = cdc.route(self.raw.staging, spec.source)
             changed = bronze.changed_event_keys(events, self.store.watermark(spec.table))
-            planned = self._apply_keys(spec, events, changed)
+            planned = self.apply_keys(spec, events, changed)
             self._write_bronze(spec, planned, "apply_changes", advance=True)
 
     def bronze_window(self, window: DateWindow) -> None:
@@ -151,7 +151,7 @@ class Pipeline:
         for spec in bronze.POS_SPECS:
             events = cdc.route(self.raw.staging, spec.source)
             changed = cdc.changed_keys(events.where(window.contains("process_date")), bronze.EVENT_KEY)
-            planned = self._apply_keys(spec, events, changed)
+            planned = self.apply_keys(spec, events, changed)
             self._write_bronze(spec, planned, "backfill", advance=False)
 
     def tenant_stores_overwrite(self) -> None:
@@ -341,7 +341,7 @@ def apply_cdc_increment(
     p = Pipeline(store, RawInputs(staging, None, None), strict)
     events = cdc.route(staging, spec.source)
     changed = bronze.changed_event_keys(events, store.watermark(spec.table))
-    planned = p._apply_keys(spec, events, changed)
+    planned = p.apply_keys(spec, events, changed)
     p._write_bronze(spec, planned, "apply_changes", advance=True)
     return store.read(spec.table)
 
@@ -369,7 +369,7 @@ def replay_daily(store: TableStore, staging: DataFrame, spec: bronze.BronzeSpec
         landed = events.where(F.to_date("process_date") <= F.lit(day))
         today = events.where(F.to_date("process_date") == F.lit(day))
         changed = cdc.changed_keys(today, bronze.EVENT_KEY)
-        planned = p._apply_keys(spec, landed, changed, stage=False)
+        planned = p.apply_keys(spec, landed, changed, stage=False)
         store.write(
             spec.table,
             planned.state,

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tillflow.operators import cdc
 from tillflow.operators import writes as W
 from tillflow.plans import bronze
-from tillflow.plans.models import DERIVED_TABLES, GOLD_TABLE, compute
+from tillflow.plans.models import DERIVED_TABLES, compute
 from tillflow.plans.runs import Pipeline
 from tillflow.sources import schemas
 from tillflow.sources.raw import ORG_LOG, POS_STAGING, STORE_LOG, RawInputs
@@ -77,7 +77,7 @@ class StreamState:
         for spec in bronze.POS_SPECS:
             events = cdc.route(history, spec.source)
             changed = cdc.changed_keys(cdc.route(batch_events, spec.source), bronze.EVENT_KEY)
-            planned = pipeline._apply_keys(spec, events, changed)
+            planned = pipeline.apply_keys(spec, events, changed)
             self.store.write(
                 spec.table,
                 planned.state,
