@@ -123,12 +123,15 @@ class Pipeline:
     ) -> W.Planned:
         """Remove the changed keys from the stored table, insert their survivors.
 
-        The changed keys are staged once (they feed two joins).  Their join to
-        the target carries no hint: the planner broadcasts the staged keys when
-        their file size is under the broadcast threshold and shuffles otherwise.
+        The changed keys are staged once (they feed two joins) and broadcast
+        after a size check, so neither the stored table nor the event history
+        is shuffled to find them; only the changed keys' events are shuffled
+        for the latest-version window, after a map-side top-1 per key.
+        Unstaged key sets (one landing day) are left to the planner's size
+        estimate.
         """
         if stage:
-            changed = self.store.stage(changed, f"{spec.table}-keys")
+            changed = broadcast_if_small(self.store.stage(changed, f"{spec.table}-keys"))
         target = self.up(spec.table)
         keys = changed.select(F.col("store_id"), F.col("record_key").alias(spec.key), F.lit(True).alias("__hit"))
         tagged = target.join(keys, spec.keys, "left")
@@ -138,10 +141,24 @@ class Pipeline:
         state = tagged.where(F.col("__hit").isNull()).drop("__hit").unionByName(fresh)
         return W.Planned(state, {"t": t_obs, "s": s_obs}, {"updated": 0})
 
+    def load_everything(self, spec: bronze.BronzeSpec, events: DataFrame) -> W.Planned:
+        """First load of a table that does not exist yet: every key changed.
+
+        No key set is built or joined; the plan is the latest-version window
+        over all events, which reduces repeated keys map-side before the
+        shuffle.
+        """
+        obs = Observation(f"{spec.table}_loaded")
+        fresh = bronze.typed_rows(bronze.latest_live(events), spec, self.strict)
+        return W.Planned(fresh.observe(obs, F.count(F.lit(1)).alias("staged")), {"s": obs}, {"updated": 0, "removed": 0})
+
     def bronze_since_watermark(self) -> None:
         """Apply every event landed at or after each table's stored watermark."""
         for spec in bronze.POS_SPECS:
             events = cdc.route(self.raw.staging, spec.source)
+            if not self.store.exists(spec.table):
+                self._write_bronze(spec, self.load_everything(spec, events), "first_load", advance=True)
+                continue
             changed = bronze.changed_event_keys(events, self.store.watermark(spec.table))
             planned = self.apply_keys(spec, events, changed)
             self._write_bronze(spec, planned, "apply_changes", advance=True)
