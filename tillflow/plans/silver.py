@@ -129,9 +129,18 @@ def customer_first_tx_timestamp(tickets: DataFrame) -> DataFrame:
 
 
 def customer_first_tx(tickets: DataFrame, first_tx: DataFrame) -> DataFrame:
-    """Every live ticket labelled new, returning or walk-in."""
+    """Every live ticket labelled new, returning or walk-in.
+
+    Walk-in tickets (no customer) can never match a first purchase, so they
+    bypass the join: otherwise all of a store's walk-ins would hash to one
+    shuffle partition on their NULL key.
+    """
     t = tickets.select("store_id", "ticket_id", "customer_id", "date_close", "process_date")
-    joined = t.join(first_tx, ["store_id", "customer_id"], "left")
+    known = t.where(F.col("customer_id").isNotNull()).join(first_tx, ["store_id", "customer_id"], "left")
+    walk_ins = t.where(F.col("customer_id").isNull()).withColumn(
+        "customer_first_ticket_timestamp", F.lit(None).cast("timestamp_ntz")
+    )
+    joined = known.unionByName(walk_ins)
     out = joined.withColumn(
         "customer_visit_type",
         rules.visit_type(F.col("customer_id"), F.col("date_close"), F.col("customer_first_ticket_timestamp")),
