@@ -7,7 +7,13 @@ from tillflow.sources.raw import load_raw
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    import contextlib
+    import io
+
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain("formatted")
+    return out.getvalue()
 
 
 def test_bronze_plan_pushes_table_filter_and_limits_before_shuffle(spark, sample_dir):
@@ -15,9 +21,37 @@ def test_bronze_plan_pushes_table_filter_and_limits_before_shuffle(spark, sample
     plan = _plan(df)
     assert "PushedFilters: [IsNotNull(table_name), EqualTo(table_name,posper_ticket)]" in plan
     assert "WindowGroupLimit" in plan
-    assert "file_content_key" not in plan.split("ReadSchema:")[1].split("\n")[0]
+    read_schema = [line for line in plan.splitlines() if line.startswith("ReadSchema:")][0]
+    assert "file_content_key" not in read_schema and "record_data" in read_schema
 
 
 def test_no_python_udf_in_report_plan(spark, sample_dir):
     plan = _plan(jobs.ra_hourly_sales(spark, sample_dir))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_window_filter_reaches_the_stored_table_scan(spark, store, sample_dir):
+    import datetime as dt
+
+    from tillflow.plans import runs
+    from tillflow.plans.models import build_all
+
+    store.write("bronze_ticket_lines", build_all(load_raw(spark, sample_dir))["bronze_ticket_lines"], "seed")
+    window = runs.DateWindow(dt.date(2026, 4, 1), dt.date(2026, 4, 3))
+    plan = _plan(store.read("bronze_ticket_lines").where(window.contains("process_date")))
+    assert "GreaterThanOrEqual(process_date,2026-04-01T00:00)" in plan
+    assert "LessThan(process_date,2026-04-04T00:00)" in plan
+
+
+def test_in_range_equals_calendar_date_test(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from tillflow.operators.filters import in_range
+
+    rows = [(dt.datetime(2026, 4, d, h),) for d in (1, 2, 3, 4) for h in (0, 23)] + [(None,)]
+    df = spark.createDataFrame(rows, "ts timestamp_ntz")
+    a = df.where(in_range("ts", dt.date(2026, 4, 2), dt.date(2026, 4, 3))).collect()
+    b = df.where(F.to_date("ts").between(dt.date(2026, 4, 2), dt.date(2026, 4, 3))).collect()
+    assert sorted(a) == sorted(b) and len(a) == 4

@@ -51,3 +51,21 @@ def test_report_stream_equals_batch_build(spark, sample_dir, store):
     expected = build_all(load_raw(spark, sample_dir))
     assert same_rows(store.read("ra_hourly_sales"), expected["ra_hourly_sales"])
     assert same_rows(store.read("tenant_stores"), expected["tenant_stores"])
+
+
+def test_bronze_stream_restarts_without_loss_or_double_application(spark, sample_dir, store, tmp_path):
+    _split_copy(spark, sample_dir, str(tmp_path / "all"))
+    first, later = str(tmp_path / "first"), str(tmp_path / "all")
+    os.makedirs(first)
+    parts = sorted(p for p in os.listdir(later) if p.startswith("pos_staging-"))
+    shutil.copy(os.path.join(later, parts[0]), os.path.join(first, parts[0]))
+    # First run sees one file and stops; the restart reuses the same checkpoint
+    # folder (under the store root) and must pick up only the remaining files.
+    cdc_streams.run_pos_bronze_stream(spark, first, store)
+    for name in parts[1:]:
+        shutil.copy(os.path.join(later, name), os.path.join(first, name))
+    cdc_streams.run_pos_bronze_stream(spark, first, store)
+    cdc_streams.run_pos_bronze_stream(spark, first, store)
+    expected = build_all(load_raw(spark, sample_dir))
+    for spec in bronze.POS_SPECS:
+        assert same_rows(store.read(spec.table), expected[spec.table]), spec.table
