@@ -3,8 +3,10 @@
 The change logs are read as file streams with declared schemas.  Each
 micro-batch goes through ``foreachBatch``:
 
-1. the batch's raw rows are landed under the store root in a folder named by
-   the batch id (overwritten if the batch is replayed, so a replay is harmless);
+1. the batch's raw rows are landed under the store root in a new folder named
+   by the batch id and the run (a replayed batch lands again next to the first
+   copy; copies of an event count once everywhere downstream, so a replay is
+   harmless and nothing is ever overwritten);
 2. the affected bronze keys are re-derived from every landed event, which is
    the same rule as a scheduled incremental run, so the result does not depend
    on how the input was split into batches or in which order it arrived;
@@ -19,6 +21,8 @@ corrections are always applied.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,14 +53,17 @@ class StreamState:
         self.store = store
         for name, schema in LANDED.items():
             # An empty first batch gives every landed log its schema on disk.
-            path = f"{self.landed_path(name)}/batch-start"
-            store.spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
+            path = f"{self.landed_path(name)}/batch-start-{uuid.uuid4().hex[:12]}"
+            store.spark.createDataFrame([], schema).write.mode("errorifexists").parquet(path)
 
     def landed_path(self, name: str) -> str:
         return f"{self.store.root}/_landed/{name}"
 
-    def land(self, name: str, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.landed_path(name)}/batch-{batch_id:010d}")
+    def land(self, name: str, batch: DataFrame, batch_id: int) -> str:
+        """Write a batch's rows to a new landed folder and return its path."""
+        path = f"{self.landed_path(name)}/batch-{batch_id:010d}-{uuid.uuid4().hex[:12]}"
+        batch.write.mode("errorifexists").parquet(path)
+        return path
 
     def landed(self, name: str) -> DataFrame:
         return self.store.spark.read.schema(LANDED[name]).parquet(f"{self.landed_path(name)}/batch-*")
@@ -70,9 +77,9 @@ class StreamState:
 
         Returns the staged distinct stores the batch touched.
         """
-        self.land(POS_STAGING, batch, batch_id)
+        path = self.land(POS_STAGING, batch, batch_id)
         history = self.landed(POS_STAGING)
-        batch_events = self.landed_batch(POS_STAGING, batch_id)
+        batch_events = self.store.spark.read.schema(LANDED[POS_STAGING]).parquet(path)
         pipeline = Pipeline(self.store, RawInputs(history, None, None))
         for spec in bronze.POS_SPECS:
             events = cdc.route(history, spec.source)
@@ -88,9 +95,6 @@ class StreamState:
             )
         return self.store.stage(batch_events.select("store_id").distinct(), "batch-stores")
 
-    def landed_batch(self, name: str, batch_id: int) -> DataFrame:
-        return self.store.spark.read.schema(LANDED[name]).parquet(f"{self.landed_path(name)}/batch-{batch_id:010d}")
-
     def refresh_store_dimension(self) -> None:
         """Rebuild the store dimension from everything landed so far (it is small:
         one row per store), so an organisation rename reaches all its stores."""
