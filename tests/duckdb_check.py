@@ -1,4 +1,4 @@
-"""Runs a reference SQL statement in DuckDB over a raw sample and compares
+"""Runs a plain SQL statement in DuckDB over a raw sample and compares
 it with a Spark result, order-insensitively."""
 
 from __future__ import annotations

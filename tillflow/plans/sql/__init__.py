@@ -1,7 +1,7 @@
 """Plain SQL statements of what some jobs compute, over the raw logs registered
 as views named ``pos_staging``, ``platform_organization_entity`` and
 ``platform_organization_organization``.  They state each result independently
-of the Spark plans and serve as reference checks."""
+of the Spark plans and serve as independent checks of them."""
 
 from __future__ import annotations
 
