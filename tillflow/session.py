@@ -59,3 +59,28 @@ def shared_root(spark: SparkSession, label: str = "tillflow") -> str:
         sc.setCheckpointDir(base)
         base = sc.getCheckpointDir() or base
     return f"{base.rstrip('/')}/{label}-{uuid.uuid4().hex[:10]}"
+
+
+# Target size of one shuffle partition and of one input split on a cluster.
+PARTITION_BYTES = 256 * 1024 * 1024
+# Largest table Spark may broadcast on its own estimate; explicit broadcasts
+# are size-checked by row count in the operators.
+BROADCAST_BYTES = 64 * 1024 * 1024
+
+
+def cluster_settings(input_bytes: int, executor_cores: int) -> dict[str, str]:
+    """Settings for a run over ``input_bytes`` of raw logs on a cluster.
+
+    Shuffle partitions are sized so each holds about ``PARTITION_BYTES`` of
+    the largest shuffle (the change-log history), but never fewer than two per
+    core; AQE then coalesces small partitions and splits skewed ones.
+    """
+    partitions = max(2 * executor_cores, -(-input_bytes // PARTITION_BYTES))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(PARTITION_BYTES),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(PARTITION_BYTES),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * PARTITION_BYTES),
+        "spark.sql.autoBroadcastJoinThreshold": str(BROADCAST_BYTES),
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": str(BROADCAST_BYTES),
+    }
