@@ -42,6 +42,26 @@ UPSTREAM: dict[str, list[str]] = {
     "unique_key_check": ["tenant_stores", "ticket_sales", "ticketline_taxes", "customer_first_tx", "ra_hourly_sales"],
     "expression_check": ["ra_hourly_sales", "bronze_tickets"],
     "store_day_sales": ["ra_hourly_sales"],
+    "gold_contract_check": ["ra_hourly_sales"],
+    "violation_sample": ["ra_hourly_sales"],
+    "not_null_check": [
+        "bronze_tickets",
+        "bronze_ticket_lines",
+        "bronze_tax_log",
+        "bronze_inventory",
+        "bronze_invoice_line_cost",
+        "tenant_stores",
+        "ticketline_sales",
+        "ticket_sales",
+        "ticketline_taxes",
+        "ticketline_tax_totals",
+        "customer_first_tx_timestamp",
+        "customer_first_tx",
+        "daily_customer_cnt",
+        "invoice_line",
+        "invoice_fact",
+        "ra_hourly_sales",
+    ],
     "ticket_header_reconciliation": ["bronze_tickets", "ticketline_sales", "ticketline_taxes"],
 }
 
