@@ -26,8 +26,8 @@ rules AS (
 )
 SELECT
     r.table_name, r.key_columns,
-    count(k.n) FILTER (WHERE k.n > 1) AS duplicated_keys,
-    coalesce(sum(k.n - 1) FILTER (WHERE k.n > 1), 0) AS excess_rows
+    CAST(count(k.n) FILTER (WHERE k.n > 1) AS BIGINT) AS duplicated_keys,
+    CAST(coalesce(sum(k.n - 1) FILTER (WHERE k.n > 1), 0) AS BIGINT) AS excess_rows
 FROM rules AS r
 LEFT JOIN k ON k.table_name = r.table_name
 GROUP BY r.table_name, r.key_columns
