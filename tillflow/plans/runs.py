@@ -91,8 +91,37 @@ def _gold_layout(df: DataFrame):
     return df.repartition(F.to_date("hour_close")).sortWithinPartitions("hour_close", "store_id").write
 
 
+# Column each stored table is sorted by within its files: the column window
+# runs filter it on, so Parquet min/max statistics let the scan skip row
+# groups outside the window.  Sorting happens inside each task (no shuffle).
+SORT_COLUMNS: dict[str, str] = {
+    "bronze_tickets": "process_date",
+    "bronze_ticket_lines": "process_date",
+    "bronze_tax_log": "process_date",
+    "bronze_inventory": "process_date",
+    "bronze_invoice_line_cost": "process_date",
+    "ticketline_sales": "process_date",
+    "ticket_sales": "date_close",
+    "ticketline_taxes": "process_date",
+    "ticketline_tax_totals": "process_date",
+    "customer_first_tx": "process_date",
+    "daily_customer_cnt": "sale_date",
+    "invoice_line": "process_date",
+    "invoice_fact": "process_date",
+}
+
+
+def _sorted_layout(column: str):
+    def layout(df: DataFrame):
+        return df.sortWithinPartitions(column).write
+
+    return layout
+
+
 def _layout(name: str):
-    return _gold_layout if name == GOLD_TABLE else None
+    if name == GOLD_TABLE:
+        return _gold_layout
+    return _sorted_layout(SORT_COLUMNS[name]) if name in SORT_COLUMNS else None
 
 
 class Pipeline:
@@ -114,6 +143,7 @@ class Pipeline:
             spec.table,
             planned.state,
             op,
+            layout=_layout(spec.table),
             counts=lambda: W.finish_replace_counts(planned.counts()),
             watermark_col="load_date" if advance else None,
         )
@@ -209,7 +239,7 @@ class Pipeline:
         for spec in bronze.POS_SPECS:
             fresh = bronze.bronze_table(staging, spec, self.strict)
             planned = W.replace_stores(self.up(spec.table), fresh, stores)
-            self.store.write(spec.table, planned.state, "replace_stores",
+            self.store.write(spec.table, planned.state, "replace_stores", layout=_layout(spec.table),
                              counts=lambda p=planned: W.finish_replace_counts(p.counts()))
         store_ids = stores.select(F.col("store_id").cast("bigint").alias("id"))
         log = self.raw.stores.join(broadcast_if_small(store_ids), "id", "left_semi")
@@ -383,8 +413,8 @@ def replay_daily(store: TableStore, staging: DataFrame, spec: bronze.BronzeSpec
     for day in days:
         if done is not None and day.isoformat() <= done:
             continue
-        landed = events.where(F.to_date("process_date") <= F.lit(day))
-        today = events.where(F.to_date("process_date") == F.lit(day))
+        landed = events.where(filters.in_range("process_date", None, day))
+        today = events.where(filters.in_range("process_date", day, day))
         changed = cdc.changed_keys(today, bronze.EVENT_KEY)
         planned = p.apply_keys(spec, landed, changed, stage=False)
         store.write(
