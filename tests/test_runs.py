@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import same_rows
+from tillflow.functions.payload import ntz_literal
 from tillflow.plans import runs
 from tillflow.plans.models import ALL_TABLES, DERIVED_TABLES, build_all, compute
 from tillflow.sources.raw import RawInputs, load_raw
@@ -19,7 +20,7 @@ CUTOFF = dt.datetime(2026, 5, 18)
 def _before(raw: RawInputs, cutoff: dt.datetime) -> RawInputs:
     ms = int((cutoff - dt.datetime(1970, 1, 1)).total_seconds() * 1000)
     return RawInputs(
-        raw.staging.where(F.col("load_date") < F.lit(cutoff)),
+        raw.staging.where(F.col("load_date") < ntz_literal(cutoff)),
         raw.stores.where(F.col("__source_ts_ms") < ms),
         raw.orgs.where(F.col("__source_ts_ms") < ms),
     )

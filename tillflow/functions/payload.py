@@ -8,6 +8,8 @@ a built-in expression, so it runs inside whole-stage code generation.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -70,6 +72,15 @@ def has_field(payload: Column, key: str) -> Column:
     return value.isNotNull() & ~F.is_variant_null(value)
 
 
+def ntz_literal(ts: dt.datetime) -> Column:
+    """A zone-less timestamp literal.
+
+    Built from text, so neither the Python process's nor the session's time
+    zone can shift it (a ``datetime`` passed to ``lit`` is a zoned timestamp).
+    """
+    return F.expr(f"TIMESTAMP_NTZ'{ts.isoformat(sep=' ')}'")
+
+
 def from_epoch_ms(ms: Column) -> Column:
     """Epoch milliseconds as a zone-less timestamp (no session time zone involved)."""
     return F.timestamp_add("MILLISECOND", ms, F.expr(EPOCH_NTZ))

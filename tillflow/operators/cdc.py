@@ -20,6 +20,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillflow.functions.payload import ntz_literal
+
 # Version order of change events: newest capture first, then latest landing,
 # then the landing file and row; NULLs always lose.
 LATEST_ORDER = ("sync_date", "load_date", "filename", "file_row_number")
@@ -71,9 +73,9 @@ def history_of(events: DataFrame, changed: DataFrame, keys: list[str]) -> DataFr
 def since(events: DataFrame, watermark: dt.datetime | None, column: str = "load_date") -> DataFrame:
     """Events at or after the watermark (or the floor when there is none)."""
     mark = watermark or WATERMARK_FLOOR
-    return events.where(F.col(column) >= F.lit(mark).cast("timestamp_ntz"))
+    return events.where(F.col(column) >= ntz_literal(mark))
 
 
-def watermark_of(df: DataFrame, column: str = "load_date") -> Column:
+def watermark_of(column: str = "load_date") -> Column:
     """Aggregate expression: greatest value of ``column`` or the floor."""
-    return F.coalesce(F.max(column), F.lit(WATERMARK_FLOOR).cast("timestamp_ntz"))
+    return F.coalesce(F.max(column), ntz_literal(WATERMARK_FLOOR))

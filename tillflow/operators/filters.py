@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.functions.payload import ntz_literal
+
 
 def in_stores(df: DataFrame, store_ids: Sequence[str] | None) -> DataFrame:
     """Rows of the listed stores; an empty or missing list means no filter."""
@@ -22,7 +24,7 @@ def in_stores(df: DataFrame, store_ids: Sequence[str] | None) -> DataFrame:
 
 
 def _midnight(d: dt.date) -> Column:
-    return F.lit(dt.datetime(d.year, d.month, d.day)).cast("timestamp_ntz")
+    return ntz_literal(dt.datetime(d.year, d.month, d.day))
 
 
 def in_range(column: str, date_from: dt.date | None = None, date_to: dt.date | None = None) -> Column:

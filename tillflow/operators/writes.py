@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillflow.functions.payload import ntz_literal
 from tillflow.operators.relational import broadcast_if_small
 
 
@@ -173,4 +174,6 @@ def lookback(source: DataFrame, target: DataFrame, column: str = "process_date",
     if newest is None:
         return source
     bound = newest - dt.timedelta(days=days)
+    if isinstance(source.schema[column].dataType, T.TimestampNTZType):
+        return source.where(F.col(column) >= ntz_literal(bound))
     return source.where(F.col(column) >= F.lit(bound).cast(source.schema[column].dataType))

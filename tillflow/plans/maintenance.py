@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillflow.functions.payload import ntz_literal
 from tillflow.operators import cdc
 from tillflow.operators import writes as W
 from tillflow.plans import bronze, reports
@@ -94,7 +95,7 @@ def _watermark_case(store: TableStore) -> tuple[Column, list[tuple[str, dt.datet
     marks = [(s.source, store.watermark(s.table) or cdc.WATERMARK_FLOOR) for s in bronze.POS_SPECS]
     case = None
     for source, mark in marks:
-        lit = F.lit(mark).cast("timestamp_ntz")
+        lit = ntz_literal(mark)
         case = F.when(F.col("table_name") == source, lit) if case is None else case.when(
             F.col("table_name") == source, lit
         )
