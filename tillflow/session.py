@@ -39,6 +39,26 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "tillf
     return builder.getOrCreate()
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
+
+    A local session without the setting gets a temporary folder of its own;
+    on a cluster the setting is required.
+    """
+    import tempfile
+
+    sc = spark.sparkContext
+    base = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if base:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(base)
+        return sc.getCheckpointDir() or base
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="tillflow-"))
+    return sc.getCheckpointDir()
+
+
 def shared_root(spark: SparkSession, label: str = "tillflow") -> str:
     """A fresh folder for one run's tables, under the cluster's checkpoint folder.
 
@@ -47,17 +67,9 @@ def shared_root(spark: SparkSession, label: str = "tillflow") -> str:
     without that setting gets a temporary folder of its own; on a cluster the
     setting is required.
     """
-    import tempfile
     import uuid
 
-    sc = spark.sparkContext
-    base = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if not base:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        base = tempfile.mkdtemp(prefix="tillflow-")
-        sc.setCheckpointDir(base)
-        base = sc.getCheckpointDir() or base
+    base = ensure_checkpoint_dir(spark)
     return f"{base.rstrip('/')}/{label}-{uuid.uuid4().hex[:10]}"
 
 
