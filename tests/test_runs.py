@@ -101,3 +101,17 @@ def test_incremental_run_then_rebuild_equals_fresh_build(spark, raw, expected):
         assert same_rows(store.read(spec), expected[spec]), spec
     runs.full_rebuild(store, raw)
     assert same_rows(store.read("ra_hourly_sales"), expected["ra_hourly_sales"])
+
+
+def test_contract_violation_stops_the_run_before_it_commits(spark, raw):
+    from tillflow.operators.quality import ContractViolation
+    from tillflow.plans import quality
+    from tillflow.session import shared_root
+
+    store = TableStore(spark, shared_root(spark, "test"), new=True)
+    if quality.violation_sample(build_all(raw)["ra_hourly_sales"]).isEmpty():
+        pytest.skip("the sample report has no violating row")
+    with pytest.raises(ContractViolation):
+        runs.full_rebuild(store, raw, check_contract=True)
+    assert not store.exists("ra_hourly_sales") and not store.exists("bronze_tickets")
+    assert TableStore(spark, store.root).commits().isEmpty()

@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from tillflow.operators import cdc, filters
 from tillflow.operators import writes as W
 from tillflow.operators.relational import broadcast_if_small, null_safe_keys
-from tillflow.plans import bronze, gold, reports, silver
+from tillflow.plans import bronze, gold, quality, reports, silver
 from tillflow.plans.models import DERIVED_TABLES, GOLD_TABLE, compute
 from tillflow.sources.raw import RawInputs
 from tillflow.sources.store import TableStore
@@ -314,32 +314,50 @@ def fresh_rows(name: str, up: Callable[[str], DataFrame], window: DateWindow) ->
 # -------------------------------------------------------------------- runs
 
 
-def full_rebuild(store: TableStore, raw: RawInputs, strict: bool = True) -> DataFrame:
+def _check_report(store: TableStore) -> None:
+    """Stop the run (before its commit) when report rows break the row contract."""
+    quality.enforce_report_contract(store.read(GOLD_TABLE))
+
+
+def full_rebuild(store: TableStore, raw: RawInputs, strict: bool = True, check_contract: bool = False) -> DataFrame:
     """Apply pending changes to bronze, overwrite the store dimension, every
-    silver table and the report.  Returns the stored report."""
+    silver table and the report.  Returns the stored report.
+
+    With ``check_contract`` the new report is checked before the run commits;
+    a violation stops the run and every table keeps its previous snapshot.
+    """
     p = Pipeline(store, raw, strict)
     with store.transaction():
         p.bronze_since_watermark()
         p.tenant_stores_overwrite()
         p.overwrite_derived()
+        if check_contract:
+            _check_report(store)
     return store.read(GOLD_TABLE)
 
 
-def incremental_run(store: TableStore, raw: RawInputs, anchor: dt.date, days_before: int = 2) -> DataFrame:
+def incremental_run(
+    store: TableStore, raw: RawInputs, anchor: dt.date, days_before: int = 2, check_contract: bool = False
+) -> DataFrame:
     """Scheduled run: apply new events to bronze, refresh silver and gold for
     the anchor date and ``days_before`` days before it.  Against an empty store
-    this is the first-run load: every target reads as empty and is created."""
+    this is the first-run load: every target reads as empty and is created.
+    ``check_contract`` works as in :func:`full_rebuild`."""
     p = Pipeline(store, raw)
     with store.transaction():
         p.bronze_since_watermark()
         p.tenant_stores_overwrite()
         p.refresh_window(DateWindow.ending(anchor, days_before))
+        if check_contract:
+            _check_report(store)
     return store.read(GOLD_TABLE)
 
 
-def weekly_rolling_refresh(store: TableStore, raw: RawInputs, anchor: dt.date, days_before: int = 30) -> DataFrame:
+def weekly_rolling_refresh(
+    store: TableStore, raw: RawInputs, anchor: dt.date, days_before: int = 30, check_contract: bool = False
+) -> DataFrame:
     """The incremental run over a thirty-day window, absorbing late corrections."""
-    return incremental_run(store, raw, anchor, days_before)
+    return incremental_run(store, raw, anchor, days_before, check_contract)
 
 
 def range_backfill(store: TableStore, raw: RawInputs, anchor: dt.date, days_before: int) -> DataFrame:
