@@ -34,12 +34,20 @@ class Planned:
     state: DataFrame
     observations: dict[str, Observation] = field(default_factory=dict)
     fixed: dict[str, int] = field(default_factory=dict)
+    # Partition values whose stored rows ``state`` replaces (None: all of them).
+    replaced: set[str] | None = None
 
     def counts(self) -> dict[str, int]:
         """Counts; valid once ``state`` has been written."""
         out = dict(self.fixed)
         for obs in self.observations.values():
-            out.update({k: int(v or 0) for k, v in obs.get.items()})
+            try:
+                got = obs.get
+            except Exception:
+                # Spark folds a plan over empty inputs into an empty relation
+                # and then reports no metrics row: nothing was counted.
+                got = {}
+            out.update({k: int(v or 0) for k, v in got.items()})
         return out
 
 

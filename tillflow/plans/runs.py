@@ -37,7 +37,7 @@ from tillflow.operators.relational import broadcast_if_small, null_safe_keys
 from tillflow.plans import bronze, gold, quality, reports, silver
 from tillflow.plans.models import DERIVED_TABLES, GOLD_TABLE, compute
 from tillflow.sources.raw import RawInputs
-from tillflow.sources.store import TableStore
+from tillflow.sources.store import NULL_PART, TableStore
 
 # Merge keys of the silver tables.
 MERGE_KEYS: dict[str, list[str]] = {
@@ -111,6 +111,43 @@ SORT_COLUMNS: dict[str, str] = {
 }
 
 
+# Column whose calendar month partitions each stored table.  A write that
+# touches a few months rewrites only those months' folders.
+PARTITION_COLUMNS: dict[str, str] = {
+    "bronze_tickets": "process_date",
+    "bronze_ticket_lines": "process_date",
+    "bronze_tax_log": "process_date",
+    "bronze_inventory": "process_date",
+    "bronze_invoice_line_cost": "process_date",
+    "ticketline_sales": "process_date",
+    "ticket_sales": "process_date",
+    "ticketline_taxes": "process_date",
+    "ticketline_tax_totals": "process_date",
+    "customer_first_tx": "process_date",
+    "daily_customer_cnt": "sale_date",
+    "invoice_line": "process_date",
+    "invoice_fact": "process_date",
+    GOLD_TABLE: "hour_close",
+}
+
+# A month that has collected more parts than this (small appends of new rows)
+# is rewritten as one part at the next write that touches the table.
+MAX_PARTS_PER_MONTH = 8
+
+
+def month_of(column: str) -> Column:
+    return F.date_format(F.col(column), "yyyy-MM")
+
+
+def months_between(start: dt.date, end: dt.date) -> set[str]:
+    """Month keys (``yyyy-MM``) of every date from ``start`` to ``end``."""
+    out, y, m = set(), start.year, start.month
+    while (y, m) <= (end.year, end.month):
+        out.add(f"{y:04d}-{m:02d}")
+        y, m = (y + 1, 1) if m == 12 else (y, m + 1)
+    return out
+
+
 def _sorted_layout(column: str):
     def layout(df: DataFrame):
         return df.sortWithinPartitions(column).write
@@ -137,17 +174,64 @@ class Pipeline:
     def up(self, name: str) -> DataFrame:
         return self.store.read(name)
 
-    # ---------------------------------------------------------------- bronze
-    def _write_bronze(self, spec: bronze.BronzeSpec, planned: W.Planned, op: str, advance: bool) -> None:
+    # ---------------------------------------------------------------- partitions
+    def partitioned(self, name: str) -> bool:
+        """The stored table is month-partitioned, so partial rewrites are possible."""
+        return name in PARTITION_COLUMNS and self.store.is_partitioned(name)
+
+    def crowded_months(self, name: str) -> set[str]:
+        counts: dict[str, int] = {}
+        for part in self.store.parts(name):
+            key = self.store.part_key(part)
+            counts[key] = counts.get(key, 0) + 1
+        return {k for k, n in counts.items() if n > MAX_PARTS_PER_MONTH}
+
+    def months_holding(self, name: str, keys: DataFrame, key_columns: list[str]) -> set[str] | None:
+        """Months of the stored table holding a row whose key (null-safe) is in
+        ``keys``: the only months a keyed replace has to rewrite.  One scan of
+        the key and date columns against the broadcast keys (size-checked).
+        None when the table is not partitioned: everything is rewritten."""
+        if not self.partitioned(name):
+            return None
+        probe = keys.select(*[F.col(k).alias(f"__key_{i}") for i, k in enumerate(key_columns)]).distinct()
+        probe = broadcast_if_small(probe)
+        target = self.up(name)
+        cond = None
+        for i, k in enumerate(key_columns):
+            c = target[k].eqNullSafe(probe[f"__key_{i}"])
+            cond = c if cond is None else cond & c
+        hit = target.join(probe, cond, "left_semi").select(month_of(PARTITION_COLUMNS[name]).alias("m"))
+        # One row per month: bounded by the calendar.
+        months = {r.m if r.m is not None else NULL_PART for r in hit.distinct().collect()}
+        return months | self.crowded_months(name)
+
+    def months_in_window(self, name: str, window: "DateWindow") -> set[str] | None:
+        if not self.partitioned(name):
+            return None
+        return months_between(window.start, window.end) | self.crowded_months(name)
+
+    def target_for(self, name: str, replaced: set[str] | None) -> DataFrame:
+        """The stored rows a write has to carry: all of them, or the replaced months'."""
+        return self.up(name) if replaced is None else self.store.read_parts(name, replaced)
+
+    def write(self, name: str, planned: W.Planned, operation: str, **kwargs) -> None:
+        """Write a planned new state of ``name`` with its layout, partitioning and counts."""
+        column = PARTITION_COLUMNS.get(name)
+        kwargs.setdefault("layout", _layout(name))
+        kwargs.setdefault("counts", lambda: W.finish_replace_counts(planned.counts()))
         self.store.write(
-            spec.table,
+            name,
             planned.state,
-            op,
-            layout=_layout(spec.table),
-            counts=lambda: W.finish_replace_counts(planned.counts()),
-            watermark_col="load_date" if advance else None,
+            operation,
+            partition_by=month_of(column) if column else None,
+            replaced=planned.replaced,
+            **kwargs,
         )
 
+    # ---------------------------------------------------------------- bronze
+    def _write_bronze(self, spec: bronze.BronzeSpec, planned: W.Planned, op: str, advance: bool) -> None:
+        self.write(spec.table, planned, op, watermark_col="load_date" if advance else None)
+
     def apply_keys(
         self, spec: bronze.BronzeSpec, events: DataFrame, changed: DataFrame, stage: bool = True
     ) -> W.Planned:
@@ -162,14 +246,15 @@ class Pipeline:
         """
         if stage:
             changed = broadcast_if_small(self.store.stage(changed, f"{spec.table}-keys"))
-        target = self.up(spec.table)
-        keys = changed.select(F.col("store_id"), F.col("record_key").alias(spec.key), F.lit(True).alias("__hit"))
-        tagged = target.join(keys, spec.keys, "left")
+        keys = changed.select(F.col("store_id"), F.col("record_key").alias(spec.key))
+        replaced = self.months_holding(spec.table, keys, spec.keys) if stage else None
+        target = self.target_for(spec.table, replaced)
+        tagged = target.join(keys.withColumn("__hit", F.lit(True)), spec.keys, "left")
         t_obs, s_obs = Observation(f"{spec.table}_removed"), Observation(f"{spec.table}_staged")
         tagged = tagged.observe(t_obs, F.count_if(F.col("__hit").isNotNull()).alias("removed"))
         fresh = bronze.rederive(events, changed, spec, self.strict).observe(s_obs, F.count(F.lit(1)).alias("staged"))
         state = tagged.where(F.col("__hit").isNull()).drop("__hit").unionByName(fresh)
-        return W.Planned(state, {"t": t_obs, "s": s_obs}, {"updated": 0})
+        return W.Planned(state, {"t": t_obs, "s": s_obs}, {"updated": 0}, replaced)
 
     def load_everything(self, spec: bronze.BronzeSpec, events: DataFrame) -> W.Planned:
         """First load of a table that does not exist yet: every key changed.
@@ -211,8 +296,7 @@ class Pipeline:
     def overwrite_derived(self) -> None:
         for name in DERIVED_TABLES:
             planned = W.overwrite(compute(name, self.up))
-            self.store.write(name, planned.state, "overwrite", layout=_layout(name),
-                             counts=lambda p=planned: W.finish_replace_counts(p.counts()))
+            self.write(name, planned, "overwrite", counts=lambda p=planned: W.finish_replace_counts(p.counts()))
 
     def refresh_window(self, window: DateWindow) -> None:
         """Upsert silver rows whose scope date lies in the window; replace the
@@ -220,15 +304,18 @@ class Pipeline:
         for name in DERIVED_TABLES:
             # Staged once: the fresh rows feed both the key probe and the insert.
             fresh = self.store.stage(fresh_rows(name, self.up, window), f"{name}-fresh")
-            target = self.up(name)
             if name in WINDOW_REPLACED:
+                replaced = self.months_in_window(name, window)
+                target = self.target_for(name, replaced)
                 planned = W.replace_where(target, fresh, window.scope(WINDOW_REPLACED[name]))
                 op = "replace_window"
             else:
+                replaced = self.months_holding(name, fresh, MERGE_KEYS[name])
+                target = self.target_for(name, replaced)
                 planned = W.replace_keys(target, fresh, MERGE_KEYS[name])
                 op = "upsert"
-            self.store.write(name, planned.state, op, layout=_layout(name),
-                             counts=lambda p=planned: W.finish_replace_counts(p.counts()))
+            planned.replaced = replaced
+            self.write(name, planned, op, counts=lambda p=planned: W.finish_replace_counts(p.counts()))
 
     # ---------------------------------------------------------------- tenants
     def reprocess_stores(self, stores: DataFrame) -> None:
@@ -239,8 +326,7 @@ class Pipeline:
         for spec in bronze.POS_SPECS:
             fresh = bronze.bronze_table(staging, spec, self.strict)
             planned = W.replace_stores(self.up(spec.table), fresh, stores)
-            self.store.write(spec.table, planned.state, "replace_stores", layout=_layout(spec.table),
-                             counts=lambda p=planned: W.finish_replace_counts(p.counts()))
+            self.write(spec.table, planned, "replace_stores", counts=lambda p=planned: W.finish_replace_counts(p.counts()))
         store_ids = stores.select(F.col("store_id").cast("bigint").alias("id"))
         log = self.raw.stores.join(broadcast_if_small(store_ids), "id", "left_semi")
         planned = W.replace_stores(self.up("tenant_stores"), bronze.tenant_stores(log, self.raw.orgs), stores)
@@ -252,8 +338,7 @@ class Pipeline:
 
         for name in DERIVED_TABLES:
             planned = W.replace_stores(self.up(name), compute(name, scoped), stores)
-            self.store.write(name, planned.state, "replace_stores", layout=_layout(name),
-                             counts=lambda p=planned: W.finish_replace_counts(p.counts()))
+            self.write(name, planned, "replace_stores", counts=lambda p=planned: W.finish_replace_counts(p.counts()))
 
 
 def _touched_groups(rows: DataFrame, keys: list[str], window: DateWindow) -> DataFrame:
@@ -435,14 +520,7 @@ def replay_daily(store: TableStore, staging: DataFrame, spec: bronze.BronzeSpec
         today = events.where(filters.in_range("process_date", day, day))
         changed = cdc.changed_keys(today, bronze.EVENT_KEY)
         planned = p.apply_keys(spec, landed, changed, stage=False)
-        store.write(
-            spec.table,
-            planned.state,
-            "replay_day",
-            counts=lambda pl=planned: W.finish_replace_counts(pl.counts()),
-            watermark_col="load_date",
-            progress=day.isoformat(),
-        )
+        p.write(spec.table, planned, "replay_day", layout=None, watermark_col="load_date", progress=day.isoformat())
     if not store.exists(spec.table):
         store.write(spec.table, events.sparkSession.createDataFrame([], store.read(spec.table).schema), "create")
     return store.read(spec.table)

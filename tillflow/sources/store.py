@@ -40,9 +40,15 @@ CONTROL_SCHEMA = T.StructType(
         T.StructField("watermark", T.TimestampNTZType()),
         T.StructField("progress", T.StringType()),
         T.StructField("committed_at", T.TimestampNTZType()),
+        T.StructField("parts", T.ArrayType(T.StringType())),
     ]
 )
 
+# Folder-name prefix of a partition inside a snapshot, and the value Spark
+# writes for a NULL partition key.
+PART_COLUMN = "__part"
+NULL_PART = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass
 class Commit:
@@ -61,6 +67,7 @@ class Commit:
     watermark: dt.datetime | None = None
     progress: str | None = None
     committed_at: dt.datetime | None = None
+    parts: list[str] | None = None
 
 
 def _join(root: str, *parts: str) -> str:
@@ -171,8 +178,34 @@ class TableStore:
                 raise KeyError(f"table {name} does not exist and has no declared schema")
             return self.spark.createDataFrame([], schema)
         reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
+        if c.parts is not None:
+            if not c.parts:
+                return self.spark.createDataFrame([], schema)
+            return reader.parquet(*c.parts)
         return reader.parquet(c.path)
 
+    # ------------------------------------------------------------ partitions
+    @staticmethod
+    def part_key(part_path: str) -> str:
+        """Partition value of a part folder (``.../__part=<value>``)."""
+        return part_path.rsplit(f"{PART_COLUMN}=", 1)[-1]
+
+    def is_partitioned(self, name: str) -> bool:
+        c = self._load().get(name)
+        return c is not None and c.parts is not None
+
+    def parts(self, name: str) -> list[str]:
+        c = self._load().get(name)
+        return list(c.parts or []) if c else []
+
+    def read_parts(self, name: str, keys: set[str], schema: T.StructType | None = None) -> DataFrame:
+        """Only the parts of ``name`` whose partition value is in ``keys``."""
+        schema = schema or schemas.TABLE_SCHEMAS[name]
+        chosen = [p for p in self.parts(name) if self.part_key(p) in keys]
+        if not chosen:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*chosen)
+
     def watermark(self, name: str) -> dt.datetime | None:
         c = self._load().get(name)
         return c.watermark if c else None
@@ -208,6 +241,8 @@ class TableStore:
         progress: str | None = None,
         layout=None,
         schema: T.StructType | None = None,
+        partition_by=None,
+        replaced: set[str] | None = None,
     ) -> Commit:
         """Write a new snapshot of ``name`` and commit it.
 
@@ -215,7 +250,14 @@ class TableStore:
         removed), or is a callable returning them once the write has run, as
         for counts observed during the write itself (no second pass).
         ``watermark_col`` records the greatest value of that column in the
-        written snapshot as the table's high-watermark.
+        written snapshot as the table's high-watermark (never moving back).
+
+        With ``partition_by`` (a Column giving each row's partition value) the
+        rows are written in one folder per value, and the snapshot is a list
+        of part folders.  ``replaced`` names the partition values whose old
+        parts the written rows replace; the old parts of every other value
+        stay in the snapshot unchanged, so a write that touches a few
+        partitions rewrites only those.  ``replaced=None`` replaces all.
         """
         schema = schema or schemas.TABLE_SCHEMAS.get(name)
         seq = self._next_seq()
@@ -224,17 +266,35 @@ class TableStore:
         metrics = [F.count(F.lit(1)).alias("rows")]
         if watermark_col:
             metrics.append(F.max(watermark_col).alias("watermark"))
+        if partition_by is not None:
+            out = out.withColumn(PART_COLUMN, partition_by)
+            metrics.append(F.collect_set(PART_COLUMN).alias("written_parts"))
+            metrics.append(F.count_if(F.col(PART_COLUMN).isNull()).alias("null_parts"))
         obs = Observation(f"write_{name}_{seq}")
         out = out.observe(obs, *metrics)
         writer = layout(out) if layout else out.write
+        if partition_by is not None:
+            writer = writer.partitionBy(PART_COLUMN)
         writer.mode("errorifexists").parquet(path)
-        got = obs.get
+        try:
+            got = obs.get
+        except Exception:
+            # Plans that Spark folds into an empty local relation may report no
+            # metrics row; recount from the written files instead.
+            got = self.spark.read.schema(out.schema).parquet(path).agg(*metrics).first().asDict()
+        prev = self._load().get(name)
         commit = Commit(name, seq, path, self.run_id, operation, rows=int(got.get("rows") or 0))
-        if watermark_col:
+        if partition_by is not None:
+            written = sorted(got.get("written_parts") or []) + ([NULL_PART] if got.get("null_parts") else [])
+            kept = []
+            if replaced is not None and prev is not None and prev.parts is not None:
+                kept = [p for p in prev.parts if self.part_key(p) not in replaced]
+            commit.parts = kept + [f"{path}/{PART_COLUMN}={v}" for v in written]
+        marks = [m for m in (got.get("watermark") if watermark_col else None, prev.watermark if prev else None) if m]
+        if watermark_col and replaced is None:
             commit.watermark = got.get("watermark")
         else:
-            prev = self._load().get(name)
-            commit.watermark = prev.watermark if prev else None
+            commit.watermark = max(marks) if marks else None
         got_counts = counts() if callable(counts) else (counts or {})
         for k, v in got_counts.items():
             setattr(commit, k, None if v is None else int(v))

@@ -85,14 +85,7 @@ class StreamState:
             events = cdc.route(history, spec.source)
             changed = cdc.changed_keys(cdc.route(batch_events, spec.source), bronze.EVENT_KEY)
             planned = pipeline.apply_keys(spec, events, changed)
-            self.store.write(
-                spec.table,
-                planned.state,
-                "stream_batch",
-                counts=lambda p=planned: W.finish_replace_counts(p.counts()),
-                watermark_col="load_date",
-                progress=str(batch_id),
-            )
+            pipeline.write(spec.table, planned, "stream_batch", watermark_col="load_date", progress=str(batch_id))
         return self.store.stage(batch_events.select("store_id").distinct(), "batch-stores")
 
     def refresh_store_dimension(self) -> None:
@@ -112,10 +105,10 @@ class StreamState:
         def scoped(name: str) -> DataFrame:
             return self.store.read(name).join(scope, "store_id", "left_semi")
 
+        pipeline = Pipeline(self.store, RawInputs(None, None, None))
         for name in DERIVED_TABLES:
             planned = W.replace_stores(self.store.read(name), compute(name, scoped), scope)
-            self.store.write(name, planned.state, "stream_refresh",
-                             counts=lambda p=planned: W.finish_replace_counts(p.counts()))
+            pipeline.write(name, planned, "stream_refresh")
 
 
 def _run(query) -> None:
