@@ -105,3 +105,21 @@ def test_replace_keys_matches_the_window_upsert(spark):
     b = W.upsert(target, source, ["store_id", "ticket_id"], allow_duplicates=True)
     assert sorted(map(tuple, a.state.collect()), key=str) == sorted(map(tuple, b.state.collect()), key=str)
     assert a.counts()["removed"] == 2 and a.counts()["staged"] == 4
+
+
+def test_partitioned_write_keeps_untouched_months(spark, store):
+    from tillflow.sources.store import TableStore
+
+    schema = "k string, month string, v bigint"
+    first = spark.createDataFrame([("a", "2026-01", 1), ("b", "2026-02", 2), ("c", None, 3)], schema)
+    store.write("m", first, "seed", schema=None, partition_by=F.col("month"))
+    assert sorted(TableStore.part_key(p) for p in store.parts("m")) == sorted(
+        ["2026-01", "2026-02", "__HIVE_DEFAULT_PARTITION__"]
+    )
+    # Rewrite January only; February and the NULL month keep their folders.
+    before = {p for p in store.parts("m") if TableStore.part_key(p) != "2026-01"}
+    new_jan = spark.createDataFrame([("a", "2026-01", 10), ("d", "2026-03", 4)], schema)
+    store.write("m", new_jan, "upsert", schema=None, partition_by=F.col("month"), replaced={"2026-01"})
+    assert before <= set(store.parts("m"))
+    rows = sorted(map(tuple, store.read("m", spark.createDataFrame([], schema).schema).collect()), key=str)
+    assert rows == sorted([("a", "2026-01", 10), ("b", "2026-02", 2), ("c", None, 3), ("d", "2026-03", 4)], key=str)
