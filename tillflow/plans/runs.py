@@ -244,10 +244,13 @@ class Pipeline:
         Unstaged key sets (one landing day) are left to the planner's size
         estimate.
         """
+        replaced = None
         if stage:
-            changed = broadcast_if_small(self.store.stage(changed, f"{spec.table}-keys"))
+            changed = self.store.stage(changed, f"{spec.table}-keys")
+            keys = changed.select(F.col("store_id"), F.col("record_key").alias(spec.key))
+            replaced = self.months_holding(spec.table, keys, spec.keys)
+            changed = broadcast_if_small(changed)
         keys = changed.select(F.col("store_id"), F.col("record_key").alias(spec.key))
-        replaced = self.months_holding(spec.table, keys, spec.keys) if stage else None
         target = self.target_for(spec.table, replaced)
         tagged = target.join(keys.withColumn("__hit", F.lit(True)), spec.keys, "left")
         t_obs, s_obs = Observation(f"{spec.table}_removed"), Observation(f"{spec.table}_staged")
