@@ -121,6 +121,9 @@ def identify(docs: DataFrame, model: LanguageModel, keep: tuple[str, ...] = ("do
     share, and ``languages`` all that the text mixes.  Without a letter, or
     without a model, the language is undetermined and the score 0.
     """
+    if not model.languages:
+        nothing = F.array().cast("array<string>")
+        return docs.select(*keep, F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"), nothing.alias("languages"))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,7 +154,7 @@ def identify(docs: DataFrame, model: LanguageModel, keep: tuple[str, ...] = ("do
 
     told = T.StructType().add("lang_pred", "string").add("score", "double").add("languages", T.ArrayType(T.StringType()))
     schema = T.StructType([*docs.select(*keep).schema.fields, *told.fields])
-    lettered = F.when(F.col("text").rlike(r"\p{L}"), F.col("text").cast("binary")) if model.languages else F.lit(None).cast("binary")
+    lettered = F.when(F.col("text").rlike(r"\p{L}"), F.col("text").cast("binary"))
     return docs.select(*keep, lettered.alias("_letters")).mapInArrow(predict, schema)
 
 
@@ -175,5 +178,4 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     plain = docs.drop("lang_pred", "score", "languages")
     told = identify(plain, model, tuple(plain.columns)).where(F.col("lang_pred") != UNDETERMINED)
-    filled = told.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*plain.columns)
-    return filled
+    return told.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*plain.columns)
