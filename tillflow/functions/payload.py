@@ -34,9 +34,15 @@ def field(payload: Column, key: str, type_: str, strict: bool = True) -> Column:
     """Case-sensitive field cast to ``type_``.
 
     A missing key or JSON null gives NULL.  A value that cannot be cast fails
-    the job when ``strict``; otherwise it gives NULL.
+    the job when ``strict``; otherwise it gives NULL.  Only JSON ``true`` and
+    ``false`` are booleans: text and numbers that a cast would accept are not.
     """
     get = F.variant_get if strict else F.try_variant_get
+    if type_ == "boolean":
+        value = F.variant_get(payload, _path(key), "variant")
+        wrong = F.raise_error(F.concat(F.lit(f"{key} is not a boolean: "), F.to_json(value))) if strict else F.lit(None)
+        known = value.isNull() | F.schema_of_variant(value).isin("BOOLEAN", "VOID")
+        return F.when(known, get(payload, _path(key), type_)).otherwise(wrong.cast("boolean"))
     return get(payload, _path(key), type_)
 
 

@@ -1,26 +1,10 @@
-"""Joins and roll-ups shared by the silver and gold models."""
+"""Join conditions and roll-ups shared by the silver and gold models."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension (in rows) that is shipped to every task instead of shuffled.
-# The store dimension has one row per store, so it sits far below this on any
-# real platform; beyond it the join falls back to a shuffle join.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``dim`` for broadcast only after checking its row count.
-
-    The count runs one small job over the dimension (for a stored Parquet
-    table it reads footers only).  Above ``max_rows`` the dimension is left to
-    a shuffle join, which AQE may still convert or split for skew.
-    """
-    return F.broadcast(dim) if dim.count() <= max_rows else dim
-
-
 def sum_if(cond: Column, value: Column, type_: str) -> Column:
     """Sum of ``value`` where ``cond`` is true and of 0 where it is false or NULL.
 

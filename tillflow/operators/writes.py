@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillflow.functions.payload import ntz_literal
-from tillflow.operators.relational import broadcast_if_small
 
 
 class WriteError(ValueError):
@@ -102,7 +101,7 @@ def replace_keys(target: DataFrame, source: DataFrame, keys: list[str]) -> Plann
     if not keys:
         raise WriteError("a keyed replace needs at least one key column")
     probe = source.select(*[F.col(k).alias(f"__key_{i}") for i, k in enumerate(keys)]).distinct()
-    probe = broadcast_if_small(probe.withColumn("__hit", F.lit(True)))
+    probe = probe.withColumn("__hit", F.lit(True))
     cond = None
     for i, k in enumerate(keys):
         c = target[k].eqNullSafe(probe[f"__key_{i}"])
@@ -132,7 +131,7 @@ def replace_where(target: DataFrame, source: DataFrame, pred: Column) -> Planned
 
 def replace_stores(target: DataFrame, source: DataFrame, stores: DataFrame) -> Planned:
     """Replace all rows of the stores listed in ``stores`` (column ``store_id``)."""
-    ids = broadcast_if_small(stores.select("store_id").where(F.col("store_id").isNotNull()).distinct())
+    ids = stores.select("store_id").where(F.col("store_id").isNotNull()).distinct()
     ids = ids.withColumn("__in_scope", F.lit(True))
     t = target.join(ids, "store_id", "left")
     s = source.join(ids.select("store_id"), "store_id", "left_semi")

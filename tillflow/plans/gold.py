@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions import rules
-from tillflow.operators.relational import broadcast_if_small
 from tillflow.plans.silver import COSTS, STORE_COLUMNS, conform
 from tillflow.sources import schemas
 
@@ -60,7 +59,7 @@ def enriched_tickets(
     x = taxes.select(*keys, "taxes")
     c = costs.select(*keys, *FACT_COSTS)
     joined = t.join(v, keys, "left").join(x, keys, "left").join(c, keys, "left")
-    joined = joined.join(broadcast_if_small(stores.select("store_id", *STORE_COLUMNS)), "store_id", "inner")
+    joined = joined.join(stores.select("store_id", *STORE_COLUMNS), "store_id", "inner")
     return joined.select(
         *[F.col(k) for k in ticket_sales.columns if k not in FACT_COSTS and k != "taxes"],
         F.coalesce(F.col("customer_visit_type"), F.lit(rules.WALK_IN)).alias("customer_visit_type"),

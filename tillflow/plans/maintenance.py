@@ -13,6 +13,7 @@ from tillflow.functions.payload import ntz_literal
 from tillflow.operators import cdc
 from tillflow.operators import writes as W
 from tillflow.plans import bronze, reports
+from tillflow.plans.runs import clustered
 from tillflow.sources import schemas
 from tillflow.sources.store import Commit, TableStore
 
@@ -73,7 +74,7 @@ def write_clustered(store: TableStore, name: str, df: DataFrame, date_col: str,
     layout_schema = T.StructType(schema.fields + [T.StructField(MONTH_COLUMN, T.StringType())])
 
     def layout(frame: DataFrame):
-        return frame.repartition(F.col(MONTH_COLUMN)).sortWithinPartitions(*sort_by).write.partitionBy(MONTH_COLUMN)
+        return clustered(frame, MONTH_COLUMN, sort_by).partitionBy(MONTH_COLUMN)
 
     commit = store.write(name, out, "clustered_write", layout=layout, schema=layout_schema)
     return store.spark.read.schema(layout_schema).parquet(commit.path).select(*schema.fieldNames())

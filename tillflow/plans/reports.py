@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tillflow.functions import payload as P
 from tillflow.functions import rules
 from tillflow.operators import cdc
-from tillflow.operators.relational import broadcast_if_small
 from tillflow.plans import bronze
 
 POS_SOURCES = [s.source for s in bronze.POS_SPECS]
@@ -302,12 +301,12 @@ ANOMALY_MIN_HISTORY = 5
 
 
 def hourly_sales_anomalies(report: DataFrame, z_threshold: float = ANOMALY_Z) -> DataFrame:
-    """Store-hours whose gross sales deviate from the store's usual level at that hour of day.
+    """Store-hours whose gross sales deviate from the store's usual level at that time of the week.
 
-    Baseline: mean and standard deviation of the store's hourly gross sales
-    at the same hour of day over all days (a window per store and hour of day,
-    so one partition holds at most one row per day).  Hours with fewer than
-    ``ANOMALY_MIN_HISTORY`` comparable hours are never flagged.
+    Baseline: mean and standard deviation of the store's hourly gross sales at
+    the same weekday and hour in all other weeks; the hour itself is left out,
+    so one extreme hour can't hide in its own baseline.  Hours with fewer than
+    ``ANOMALY_MIN_HISTORY`` other hours to compare with are never flagged.
     """
     hourly = (
         report.where(F.col("hour_close").isNotNull())
@@ -318,12 +317,16 @@ def hourly_sales_anomalies(report: DataFrame, z_threshold: float = ANOMALY_Z) ->
         )
         .withColumn("hour_of_day", F.hour("hour_close"))
     )
-    w = Window.partitionBy("store_id", "hour_of_day")
+    w = Window.partitionBy("store_id", F.dayofweek("hour_close"), "hour_of_day")
     g = F.col("gross_sales").cast("double")
+    others, spread = F.col("history_hours"), F.var_pop(g).over(w)
+    # Mean and variance without the row itself, from those of the whole group.
+    apart = g - F.avg(g).over(w)
+    variance = ((others + 1) * spread - apart * apart * (others + 1) / others) / (others - 1)
     scored = (
-        hourly.withColumn("baseline_mean", F.avg(g).over(w))
-        .withColumn("baseline_stddev", F.stddev_samp(g).over(w))
-        .withColumn("history_hours", F.count(F.lit(1)).over(w))
+        hourly.withColumn("history_hours", F.count(F.lit(1)).over(w) - 1)
+        .withColumn("baseline_mean", F.when(others > 0, F.avg(g).over(w) - apart / others))
+        .withColumn("baseline_stddev", F.when(others > 1, F.sqrt(F.greatest(variance, F.lit(0.0)))))
         .withColumn(
             "z_score",
             F.when(F.col("baseline_stddev") > 0, (g - F.col("baseline_mean")) / F.col("baseline_stddev")),
@@ -356,7 +359,7 @@ def stores_of_org(*dimensions: DataFrame, org_id: str) -> DataFrame:
 
 def tenant_scope_filter(table: DataFrame, stores: DataFrame, org_id: str) -> DataFrame:
     """Rows of ``table`` whose store belongs to ``org_id`` in the store dimension."""
-    scope = broadcast_if_small(stores_of_org(stores, org_id=org_id))
+    scope = stores_of_org(stores, org_id=org_id)
     return table.join(scope, "store_id", "left_semi")
 
 

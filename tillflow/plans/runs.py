@@ -31,13 +31,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tillflow.functions.payload import ntz_literal
 from tillflow.operators import cdc, filters
 from tillflow.operators import writes as W
-from tillflow.operators.relational import broadcast_if_small, null_safe_keys
+from tillflow.operators.relational import null_safe_keys
 from tillflow.plans import bronze, gold, quality, reports, silver
 from tillflow.plans.models import DERIVED_TABLES, GOLD_TABLE, compute
 from tillflow.sources.raw import RawInputs
-from tillflow.sources.store import NULL_PART, TableStore
+from tillflow.sources.store import NULL_PART, PART_COLUMN, TableStore
 
 # Merge keys of the silver tables.
 MERGE_KEYS: dict[str, list[str]] = {
@@ -81,14 +82,14 @@ class DateWindow:
         return self.contains_date(column) if column in DATE_COLUMNS else self.contains(column)
 
 
-def _gold_layout(df: DataFrame):
-    """Cluster the report by day, sorted by hour and store within each file, so
-    date and store filters skip files and row groups by their min/max stats.
+def clustered(df: DataFrame, folder: str, sort_by: list[str]):
+    """A writer for rows that go to one folder per value of ``folder``.
 
-    Hash partitioning on the day needs no sampling pass (a range partitioner
-    would run the whole upstream plan twice).
+    Rows of a folder are brought together, so tasks write few files; Spark
+    splits a large folder over several tasks.  The folder leads the sort order:
+    the writer would otherwise sort by it alone and lose the rest.
     """
-    return df.repartition(F.to_date("hour_close")).sortWithinPartitions("hour_close", "store_id").write
+    return df.hint("rebalance", F.col(folder)).sortWithinPartitions(folder, *sort_by).write
 
 
 # Column each stored table is sorted by within its files: the column window
@@ -148,17 +149,17 @@ def months_between(start: dt.date, end: dt.date) -> set[str]:
     return out
 
 
-def _sorted_layout(column: str):
-    def layout(df: DataFrame):
-        return df.sortWithinPartitions(column).write
-
-    return layout
+def _layout(name: str):
+    """How a stored table's files are sorted, so date and store filters skip
+    files and row groups by their min/max statistics."""
+    columns = ["hour_close", "store_id"] if name == GOLD_TABLE else [SORT_COLUMNS[name]] if name in SORT_COLUMNS else []
 
+    def layout(df: DataFrame):
+        if PART_COLUMN in df.columns:
+            return clustered(df, PART_COLUMN, columns)
+        return df.sortWithinPartitions(*columns).write
 
-def _layout(name: str):
-    if name == GOLD_TABLE:
-        return _gold_layout
-    return _sorted_layout(SORT_COLUMNS[name]) if name in SORT_COLUMNS else None
+    return layout if columns else None
 
 
 class Pipeline:
@@ -189,12 +190,11 @@ class Pipeline:
     def months_holding(self, name: str, keys: DataFrame, key_columns: list[str]) -> set[str] | None:
         """Months of the stored table holding a row whose key (null-safe) is in
         ``keys``: the only months a keyed replace has to rewrite.  One scan of
-        the key and date columns against the broadcast keys (size-checked).
+        the key and date columns against the keys.
         None when the table is not partitioned: everything is rewritten."""
         if not self.partitioned(name):
             return None
         probe = keys.select(*[F.col(k).alias(f"__key_{i}") for i, k in enumerate(key_columns)]).distinct()
-        probe = broadcast_if_small(probe)
         target = self.up(name)
         cond = None
         for i, k in enumerate(key_columns):
@@ -249,7 +249,6 @@ class Pipeline:
             changed = self.store.stage(changed, f"{spec.table}-keys")
             keys = changed.select(F.col("store_id"), F.col("record_key").alias(spec.key))
             replaced = self.months_holding(spec.table, keys, spec.keys)
-            changed = broadcast_if_small(changed)
         keys = changed.select(F.col("store_id"), F.col("record_key").alias(spec.key))
         target = self.target_for(spec.table, replaced)
         tagged = target.join(keys.withColumn("__hit", F.lit(True)), spec.keys, "left")
@@ -324,20 +323,20 @@ class Pipeline:
     def reprocess_stores(self, stores: DataFrame) -> None:
         """Rebuild the listed stores in every table from their full history."""
         stores = self.store.stage(stores.select("store_id").distinct(), "scope-stores")
-        ids = broadcast_if_small(stores)
+        ids = stores
         staging = self.raw.staging.join(ids, "store_id", "left_semi")
         for spec in bronze.POS_SPECS:
             fresh = bronze.bronze_table(staging, spec, self.strict)
             planned = W.replace_stores(self.up(spec.table), fresh, stores)
             self.write(spec.table, planned, "replace_stores", counts=lambda p=planned: W.finish_replace_counts(p.counts()))
         store_ids = stores.select(F.col("store_id").cast("bigint").alias("id"))
-        log = self.raw.stores.join(broadcast_if_small(store_ids), "id", "left_semi")
+        log = self.raw.stores.join(store_ids, "id", "left_semi")
         planned = W.replace_stores(self.up("tenant_stores"), bronze.tenant_stores(log, self.raw.orgs), stores)
         self.store.write("tenant_stores", planned.state, "replace_stores",
                          counts=lambda p=planned: W.finish_replace_counts(p.counts()))
 
         def scoped(name: str) -> DataFrame:
-            return self.up(name).join(broadcast_if_small(stores), "store_id", "left_semi")
+            return self.up(name).join(stores, "store_id", "left_semi")
 
         for name in DERIVED_TABLES:
             planned = W.replace_stores(self.up(name), compute(name, scoped), stores)
@@ -505,7 +504,9 @@ def replay_daily(store: TableStore, staging: DataFrame, spec: bronze.BronzeSpec
     The last committed day is kept in the control table with the snapshot, so
     a restarted replay resumes at the first uncommitted day; replaying a day
     again would change nothing.  Each day's increment is that day's events;
-    their keys are re-derived from every event landed up to that day.
+    their keys are re-derived from every event landed up to that day, and from
+    all events the table already reflects, so a replay over a current table
+    never brings an old version back.
     """
     events = cdc.route(staging, spec.source)
     # The distinct landing days: one row per day, bounded by the calendar.
@@ -515,11 +516,13 @@ def replay_daily(store: TableStore, staging: DataFrame, spec: bronze.BronzeSpec
         if r[0] is not None
     ]
     done = store.progress(spec.table)
+    mark = store.watermark(spec.table)
+    known = F.lit(False) if mark is None else F.col("load_date") <= ntz_literal(mark)
     p = Pipeline(store, RawInputs(staging, None, None))
     for day in days:
         if done is not None and day.isoformat() <= done:
             continue
-        landed = events.where(filters.in_range("process_date", None, day))
+        landed = events.where(filters.in_range("process_date", None, day) | known)
         today = events.where(filters.in_range("process_date", day, day))
         changed = cdc.changed_keys(today, bronze.EVENT_KEY)
         planned = p.apply_keys(spec, landed, changed, stage=False)

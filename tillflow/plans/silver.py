@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillflow.functions import rules
 from tillflow.operators.filters import require
-from tillflow.operators.relational import broadcast_if_small, sum_if
+from tillflow.operators.relational import sum_if
 from tillflow.sources import schemas
 
 STORE_COLUMNS = ["org_id", "org_name", "store_name", "store_url", "external_store_id", "analytics_id"]
@@ -39,7 +39,7 @@ def ticketline_sales(lines: DataFrame, tickets: DataFrame, stores: DataFrame) ->
     joined = lines.join(
         t, (lines["store_id"] == t["store_id"]) & (lines["ticket_id"] == t["__ticket_id"]), "inner"
     ).drop(t["store_id"])
-    joined = joined.join(broadcast_if_small(s), "store_id", "inner")
+    joined = joined.join(s, "store_id", "inner")
     out = joined.select(
         "store_id",
         "ticketline_id",

@@ -54,7 +54,11 @@ class RawInputs:
 
 
 def load_raw(spark: SparkSession, folder: str) -> RawInputs:
-    """Read the three logs from ``folder`` with their declared schemas."""
+    """Read the three logs from ``folder`` with their declared schemas.
+
+    A payload may repeat a key; the session is set to take its last value.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return RawInputs(
         read_pos_staging(spark, table_path(folder, POS_STAGING)),
         read_store_log(spark, table_path(folder, STORE_LOG)),

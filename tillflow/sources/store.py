@@ -109,10 +109,9 @@ class TableStore:
 
     def commits(self) -> DataFrame:
         """The whole control table (every write ever committed)."""
-        try:
-            return self.spark.read.schema(CONTROL_SCHEMA).parquet(self.control_path)
-        except Exception:
+        if not self._load():
             return self.spark.createDataFrame([], CONTROL_SCHEMA)
+        return self.spark.read.schema(CONTROL_SCHEMA).parquet(self.control_path)
 
     def _append(self, commit: Commit) -> None:
         commit.committed_at = dt.datetime.now()
@@ -177,12 +176,12 @@ class TableStore:
             if schema is None:
                 raise KeyError(f"table {name} does not exist and has no declared schema")
             return self.spark.createDataFrame([], schema)
+        if c.parts is not None and not c.parts:
+            return self.spark.createDataFrame([], schema)
         reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
-        if c.parts is not None:
-            if not c.parts:
-                return self.spark.createDataFrame([], schema)
-            return reader.parquet(*c.parts)
-        return reader.parquet(c.path)
+        table = reader.parquet(*(c.parts or [c.path]))
+        # Folders of a clustered table add their own column, which is no part of the table.
+        return table.select(*schema.fieldNames()) if schema is not None else table
 
     # ------------------------------------------------------------ partitions
     @staticmethod
@@ -250,7 +249,8 @@ class TableStore:
         removed), or is a callable returning them once the write has run, as
         for counts observed during the write itself (no second pass).
         ``watermark_col`` records the greatest value of that column in the
-        written snapshot as the table's high-watermark (never moving back).
+        written snapshot as the table's high-watermark; only a write that
+        replaces the whole table can move it back.
 
         With ``partition_by`` (a Column giving each row's partition value) the
         rows are written in one folder per value, and the snapshot is a list
@@ -298,16 +298,16 @@ class TableStore:
         got_counts = counts() if callable(counts) else (counts or {})
         for k, v in got_counts.items():
             setattr(commit, k, None if v is None else int(v))
-        commit.progress = progress
+        commit.progress = progress if progress is not None or prev is None else prev.progress
         self._append(commit)
         return commit
 
     def record(self, name: str, operation: str, **fields) -> Commit:
         """Commit metadata only (e.g. advance a watermark without new rows)."""
         prev = self._load().get(name)
+        if prev is not None:
+            fields = {"watermark": prev.watermark, "progress": prev.progress, "parts": prev.parts, "rows": prev.rows} | fields
         commit = Commit(name, self._next_seq(), prev.path if prev else None, self.run_id, operation, **fields)
-        if prev is not None and "watermark" not in fields:
-            commit.watermark = prev.watermark
         self._append(commit)
         return commit
 

@@ -39,11 +39,14 @@ LANDED = {POS_STAGING: schemas.POS_STAGING, STORE_LOG: schemas.STORE_LOG, ORG_LO
 
 
 def read_log_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """A change log under ``folder`` (files ``<name>*.parquet``) read as a stream."""
-    reader = spark.readStream.schema(LANDED[name]).option("pathGlobFilter", f"{name}*.parquet")
+    """A change log under ``folder`` read as a stream.
+
+    The log is every ``<name>*.parquet``, each a file or a folder of part files.
+    """
+    reader = spark.readStream.schema(LANDED[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
 
 
 class StreamState:
