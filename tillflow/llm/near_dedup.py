@@ -29,7 +29,7 @@ SIMILARITY_PERCENT = 80
 ORDERS = 14
 DEPTH = 8
 # A candidate shares at least so many leading hashes and is among so many next documents.
-LEAST_PREFIX = 2
+LEAST_PREFIX = 3
 NEIGHBOURS = 5
 
 _random = np.random.default_rng(20240229)
@@ -148,7 +148,8 @@ def full_sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
                 sets = [shingle_set(hashes, text.as_py() or b"", words).view(np.int64) for text in part.column(1)]
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sets, pa.list_(pa.int64()))], ["doc_id", "shingles"])
 
-    chosen = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(wanted, "doc_id", "left_semi")
+    # The list grows with the corpus, so it is never sent to every executor.
+    chosen = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(wanted.hint("merge"), "doc_id", "left_semi")
     return chosen.mapInArrow(build, "doc_id long, shingles array<long>")
 
 
