@@ -34,7 +34,18 @@ def chosen_halves(sequence: np.ndarray, window: int) -> np.ndarray:
     inside = window - half + 1
     if len(halves) < inside:
         return halves[:0]
-    return np.lib.stride_tricks.sliding_window_view(halves, inside).min(axis=1)
+    size = 1
+    while size < inside:
+        step = min(size, inside - size)
+        halves = np.minimum(halves[: len(halves) - step], halves[step:])
+        size += step
+    return halves
+
+
+def held(hashes: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    """Which hashes are among the marks."""
+    marks = np.sort(marks)
+    return marks[np.minimum(np.searchsorted(marks, hashes), len(marks) - 1)] == hashes
 
 
 def covered(starts: np.ndarray, words: int, window: int) -> np.ndarray:
@@ -51,7 +62,7 @@ def _texts(docs: DataFrame) -> DataFrame:
 
 
 def _hash_rows(rows: DataFrame, choose) -> DataFrame:
-    """``hash, doc_id`` for the distinct hashes that ``choose`` picks from each row's words."""
+    """``hash, doc_id`` for the hashes that ``choose`` picks from each row's words."""
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
@@ -60,8 +71,8 @@ def _hash_rows(rows: DataFrame, choose) -> DataFrame:
                 part = batch.slice(start, 512)
                 marks = part.column(2) if part.num_columns > 2 else [None] * len(part)
                 found = [
-                    np.unique(choose(hashes.of((text.as_py() or b"").split()), mark))
-                    for text, mark in zip(part.column(1), marks, strict=True)
+                    choose(hashes.of((text or b"").split()), mark)
+                    for text, mark in zip(part.column(1).to_pylist(), marks, strict=True)
                 ]
                 ids = np.repeat(part.column(0).to_numpy(), [len(x) for x in found])
                 flat = np.concatenate([*found, np.empty(0, np.uint64)]).view(np.int64)
@@ -80,7 +91,7 @@ def shared_hashes(hashes: DataFrame, later_only: bool) -> DataFrame:
     found = hashes.join(span.select("hash", "first"), "hash")
     if later_only:
         found = found.where("doc_id > first")
-    return found.groupBy("doc_id").agg(F.collect_list("hash").alias("marks"))
+    return found.groupBy("doc_id").agg(F.collect_set("hash").alias("marks"))
 
 
 def repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -89,11 +100,17 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     Rows without an id give and get nothing.
     """
     texts = _texts(docs.where("doc_id IS NOT NULL"))
-    halves = _hash_rows(texts, lambda sequence, _: chosen_halves(sequence, window))
+
+    def halve(sequence: np.ndarray, _) -> np.ndarray:
+        # Windows side by side mostly choose the same half window: one row for each run.
+        chosen = chosen_halves(sequence, window)
+        return chosen[np.r_[True, chosen[1:] != chosen[:-1]]] if len(chosen) else chosen
+
+    halves = _hash_rows(texts, halve)
     survivors = texts.join(shared_hashes(halves, later_only=False), "doc_id")
 
     def extend(sequence: np.ndarray, marks: pa.Scalar) -> np.ndarray:
-        alive = np.isin(chosen_halves(sequence, window), _marks(marks))
+        alive = held(chosen_halves(sequence, window), _marks(marks))
         return window_hashes(sequence, window)[alive]
 
     full = stored(_hash_rows(survivors, extend), "full-windows")
@@ -115,7 +132,7 @@ def _reduced(docs: DataFrame, window: int, schema: str, output) -> DataFrame:
                     words = (raw or b"").split()
                     removed = None
                     if marks.is_valid:
-                        starts = np.isin(window_hashes(hashes.of(words), window), _marks(marks))
+                        starts = held(window_hashes(hashes.of(words), window), _marks(marks))
                         removed = covered(starts, len(words), window)
                     rows.append(output(raw, words, removed))
                 values = [pa.array(list(v)) for v in zip(*rows, strict=True)]
@@ -158,7 +175,7 @@ def without_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
                 new = text.as_py()
                 if marks.is_valid and new is not None:
                     words = new.encode().split()
-                    starts = np.isin(window_hashes(hashes.of(words), window), _marks(marks))
+                    starts = held(window_hashes(hashes.of(words), window), _marks(marks))
                     removed = covered(starts, len(words), window)
                     if removed.any():
                         new = b" ".join([w for w, out in zip(words, removed.tolist(), strict=True) if not out]).decode()
