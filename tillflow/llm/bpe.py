@@ -33,7 +33,7 @@ PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 # and lower case is the same with and without context.
 BEYOND_LATIN = re.compile("[^\x00-ɏ]")
 # Distinct words whose ids a task remembers at a time.
-REMEMBERED = 400_000
+REMEMBERED = 250_000
 
 
 def words(text: str) -> list[str]:

@@ -47,7 +47,7 @@ def as_symbols(piece: str) -> str:
     return piece.encode().decode("latin-1").translate(BYTE_SYMBOLS)
 
 
-def slices(texts: list[str], characters: int = 16_000_000) -> Iterator[list[str]]:
+def slices(texts: list[str], characters: int = 6_000_000) -> Iterator[list[str]]:
     """Runs of texts that hold about so many characters, to bound a task's memory."""
     run, held = [], 0
     for text in texts:
