@@ -13,6 +13,7 @@ from tests.conftest import same_rows
 from tests.helpers import BASE, Log
 from tillflow.functions import payload
 from tillflow.plans import bronze, maintenance, reports, runs
+from tillflow.plans.models import build_all
 from tillflow.sources.raw import load_raw
 from tillflow.sources.store import TableStore
 from tillflow.streaming import cdc_streams
@@ -56,15 +57,11 @@ def test_streams_read_logs_stored_as_folders(spark, sample_dir, store, tmp_path)
     raw = load_raw(spark, sample_dir)
     raw.staging.repartition(3).write.parquet(str(tmp_path / "pos_staging.parquet"))
     cdc_streams.run_pos_bronze_stream(spark, str(tmp_path), store)
-    expected = bronze.build(raw.staging, bronze.TICKETS) if hasattr(bronze, "build") else None
-    assert store.read("bronze_tickets").count() > 0
-    if expected is not None:
-        assert same_rows(store.read("bronze_tickets"), expected)
+    expected = build_all(raw)["bronze_tickets"]
+    assert expected.count() > 0 and same_rows(store.read("bronze_tickets"), expected)
 
 
 def test_clustered_files_are_sorted_and_add_no_column(spark, sample_dir, store):
-    from tillflow.plans.models import build_all
-
     lines = build_all(load_raw(spark, sample_dir))["ticketline_sales"]
     maintenance.write_clustered(store, "ticketline_sales", lines, "process_date", ["store_id", "date_close"])
     assert store.read("ticketline_sales").columns == lines.columns
