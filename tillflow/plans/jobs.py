@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillflow.plans import maintenance, quality, reports, runs
+from tillflow.plans import intake, maintenance, quality, reports, runs, sales_reports
 from tillflow.plans.models import build_all
 from tillflow.session import configure, shared_root
 from tillflow.sources.raw import load_raw
@@ -175,6 +175,40 @@ def tenant_scope_filter(spark: SparkSession, folder: str, org_id: str = DEFAULT_
     return reports.tenant_scope_filter(t["ticketline_sales"], t["tenant_stores"], org_id)
 
 
+def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers first seen in a week, and how many return in each later one."""
+    return sales_reports.customer_retention(_tables(spark, folder)["bronze_tickets"])
+
+
+def monthly_tax_filing(spark: SparkSession, folder: str) -> DataFrame:
+    """Taxable sales and tax per store, month and tax."""
+    t = _tables(spark, folder)
+    return sales_reports.monthly_tax_filing(t["bronze_tax_log"], t["ticketline_sales"])
+
+
+def product_margin_report(spark: SparkSession, folder: str) -> DataFrame:
+    """What each product earned per store and month."""
+    return sales_reports.product_margin_report(_tables(spark, folder)["ticketline_sales"])
+
+
+def org_sales_at_sale_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily sales credited to the organisation that owned the store at the time."""
+    configure(spark)
+    raw = load_raw(spark, folder)
+    t = build_all(raw)
+    return sales_reports.org_sales_at_sale_time(t["bronze_tickets"], t["bronze_ticket_lines"], raw.stores)
+
+
+def sales_restatement_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each day's sales changed after the refresh windows had passed."""
+    return sales_reports.sales_restatement_report(_staging(spark, folder))
+
+
+def payload_drift_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Payloads that spell a key differently from usual, per table and week."""
+    return intake.payload_drift_report(_staging(spark, folder))
+
+
 # ------------------------------------------------------------------ checks
 
 
@@ -238,6 +272,11 @@ def bronze_layer_build(spark: SparkSession, folder: str) -> DataFrame:
     return runs.build_bronze(_store(spark), load_raw(spark, folder))
 
 
+def intake_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Set aside events that can't be typed, load the rest; returns those set aside."""
+    return intake.quarantine_and_load(_store(spark), load_raw(spark, folder))
+
+
 def daily_replay_catchup(spark: SparkSession, folder: str) -> DataFrame:
     """Replay the ticket change log one landing day at a time into an empty store."""
     return runs.replay_daily(_store(spark), load_raw(spark, folder).staging)

@@ -144,6 +144,19 @@ def _audit_entries(spec: bronze.BronzeSpec, v: Column) -> list[Column]:
     return entries
 
 
+def _audited(table_name: Column, v: Column) -> Column:
+    """The audit entries of a payload, by the fields of its table."""
+    per_table = F.lit(None)
+    for s in bronze.POS_SPECS:
+        per_table = F.when(table_name == s.source, F.array(*_audit_entries(s, v))).otherwise(per_table)
+    return per_table
+
+
+def bad_fields(table_name: Column, v: Column) -> Column:
+    """Names of the typed fields whose value in the payload fails its cast."""
+    return F.transform(F.filter(_audited(table_name, v), lambda e: e["bad"]), lambda e: e["field"])
+
+
 def audit_fields() -> list[tuple[str, str]]:
     """(table_name, field) of every typed, non-text bronze field."""
     return [
@@ -163,11 +176,7 @@ def payload_type_audit(staging: DataFrame) -> DataFrame:
     rows = rows.select("table_name", P.try_parse(F.col("record_data")).alias("v")).where(
         F.col("v").isNotNull() & F.schema_of_variant(F.col("v")).startswith("OBJECT")
     )
-    v = F.col("v")
-    per_table = F.lit(None)
-    for s in bronze.POS_SPECS:
-        per_table = F.when(F.col("table_name") == s.source, F.array(*_audit_entries(s, v))).otherwise(per_table)
-    exploded = rows.select("table_name", F.explode(per_table).alias("x"))
+    exploded = rows.select("table_name", F.explode(_audited(F.col("table_name"), F.col("v"))).alias("x"))
     counts = exploded.groupBy("table_name", F.col("x.field").alias("field")).agg(
         F.count_if("x.present").alias("present"), F.count_if("x.bad").alias("bad")
     )

@@ -25,7 +25,7 @@ those groups completely, then keep the groups whose result lies in the window.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -329,8 +329,7 @@ class Pipeline:
             fresh = bronze.bronze_table(staging, spec, self.strict)
             planned = W.replace_stores(self.up(spec.table), fresh, stores)
             self.write(spec.table, planned, "replace_stores", counts=lambda p=planned: W.finish_replace_counts(p.counts()))
-        store_ids = stores.select(F.col("store_id").cast("bigint").alias("id"))
-        log = self.raw.stores.join(store_ids, "id", "left_semi")
+        log = self.raw.stores.join(stores, F.col("id").cast("string") == stores["store_id"], "left_semi")
         planned = W.replace_stores(self.up("tenant_stores"), bronze.tenant_stores(log, self.raw.orgs), stores)
         self.store.write("tenant_stores", planned.state, "replace_stores",
                          counts=lambda p=planned: W.finish_replace_counts(p.counts()))
@@ -460,15 +459,23 @@ def range_backfill(store: TableStore, raw: RawInputs, anchor: dt.date, days_befo
     return store.read(GOLD_TABLE)
 
 
-def reprocess_store(store: TableStore, raw: RawInputs, store_id: str) -> DataFrame:
-    """Rebuild one store everywhere from its full history; other stores untouched."""
+def reprocess_store_list(store: TableStore, raw: RawInputs, store_ids: Iterable[str]) -> DataFrame:
+    """Rebuild the listed stores everywhere from their full history; other stores untouched.
+
+    A store without live rows ends with none; an unknown id changes nothing.
+    """
     spark = raw.staging.sparkSession
-    stores = spark.createDataFrame([(store_id,)], "store_id string")
+    stores = spark.createDataFrame([(i,) for i in sorted(set(store_ids))], "store_id string")
     with store.transaction():
         Pipeline(store, raw).reprocess_stores(stores)
     return store.read(GOLD_TABLE)
 
 
+def reprocess_store(store: TableStore, raw: RawInputs, store_id: str) -> DataFrame:
+    """Rebuild one store everywhere from its full history; other stores untouched."""
+    return reprocess_store_list(store, raw, [store_id])
+
+
 def org_scope(store: TableStore, raw: RawInputs, org_id: str) -> DataFrame:
     """Stores of an organisation in the stored or the freshly built store
     dimension, so new stores and stores that changed organisation are both in."""

@@ -62,6 +62,10 @@ UPSTREAM: dict[str, list[str]] = {
         "invoice_fact",
         "ra_hourly_sales",
     ],
+    "customer_retention": ["bronze_tickets"],
+    "monthly_tax_filing": ["bronze_tax_log", "ticketline_sales"],
+    "product_margin_report": ["ticketline_sales"],
+    "org_sales_at_sale_time": ["bronze_tickets", "bronze_ticket_lines"],
     "ticket_header_reconciliation": ["bronze_tickets", "ticketline_sales", "ticketline_taxes"],
 }
 
