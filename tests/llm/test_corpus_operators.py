@@ -150,6 +150,18 @@ def test_a_large_group_of_near_copies_stays_one_group(spark):
     assert near_dedup.near_duplicates(frame).where("kept").count() == 1
 
 
+def test_copies_that_resemble_only_their_original_form_one_group(spark):
+    original = _prose(9, 150).split()
+    texts = [" ".join(original)]
+    for k in range(200):
+        copy, rnd = list(original), random.Random(k)
+        for part in range(3):
+            copy[50 * part + rnd.randrange(3, 47)] = f"own{k}"
+        texts.append(" ".join(copy))
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert near_dedup.near_duplicates(frame, 3, 85).where("component_id = 0").count() == len(texts)
+
+
 def test_repeated_passages_equal_brute_force(docs, empty):
     found = _by_id(substring_dedup.removal_digests(docs), "n_words", "n_removed", "kept_sha256")
     first: dict[tuple, int] = {}

@@ -6,7 +6,9 @@ For each path all documents are put in the order of their paths, where those
 with the longest common prefix stand side by side: in a crowded region the
 order resolves ever deeper hashes, in an empty one the first few are enough.
 Neighbours in any of the orders are candidates, and a candidate pair is linked
-only if the full shingle sets are similar enough.
+only if the full shingle sets are similar enough.  In a region so crowded that a
+document does not stand beside all its equals, it is also held against the
+centres of the groups around it: the members with the most links.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.llm.components import components
@@ -25,16 +27,25 @@ from tillflow.llm.word_hashes import WordHashes, window_hashes
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
-# Orders of the forest, and hashes in each path.
+# Orders of the forest.
 ORDERS = 14
-DEPTH = 8
 # A candidate shares at least so many leading hashes and is among so many next documents.
 LEAST_PREFIX = 3
 NEIGHBOURS = 5
+# A path is its leading hashes in full, then one byte of each deeper hash: enough to
+# put the closest documents side by side.
+DEEPER = 20
+PATH_BYTES = 4 * LEAST_PREFIX + DEEPER
+# Members of a group that stand for it in a crowded region.
+CENTRES = 6
 
 _random = np.random.default_rng(20240229)
-_FLIP = _random.integers(0, 1 << 32, ORDERS * DEPTH, dtype=np.uint32)
-_SCALE = _random.integers(0, 1 << 31, ORDERS * DEPTH, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+# Every order has leading hashes of its own; the deeper ones are drawn from the others.
+_HASHES = ORDERS * LEAST_PREFIX + DEEPER
+_FLIP = _random.integers(0, 1 << 32, _HASHES, dtype=np.uint32)
+_SCALE = _random.integers(0, 1 << 31, _HASHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+_LEADING = np.arange(ORDERS * LEAST_PREFIX).reshape(ORDERS, LEAST_PREFIX)
+_DEEPER = np.array([_random.permutation(np.setdiff1d(np.arange(_HASHES), own))[:DEEPER] for own in _LEADING])
 
 
 def shingle_set(hashes: WordHashes, text: bytes, words: int) -> np.ndarray:
@@ -49,13 +60,13 @@ def shingle_set(hashes: WordHashes, text: bytes, words: int) -> np.ndarray:
 
 
 def signature(shingles: np.ndarray) -> bytes:
-    """The least value of the shingles under each hash function, high byte first."""
+    """The document's path in each order, from the least value of its shingles under each hash function."""
     short = (shingles >> np.uint64(32)).astype(np.uint32)
-    least = np.full(ORDERS * DEPTH, 0xFFFFFFFF, np.uint32)
+    least = np.full(_HASHES, 0xFFFFFFFF, np.uint32)
     for start in range(0, len(short), 2048):
         part = short[start : start + 2048, None]
         np.minimum(least, ((part ^ _FLIP) * _SCALE).min(axis=0), out=least)
-    return least.astype(">u4").tobytes()
+    return np.hstack([least[_LEADING].view(np.uint8), least[_DEEPER].astype(np.uint8)]).tobytes()
 
 
 def sketches(docs: DataFrame, words: int) -> DataFrame:
@@ -123,8 +134,9 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def candidates(texts: DataFrame) -> DataFrame:
     """Pairs ``a < b`` of documents that stand close in some order of the forest."""
-    width = 4 * DEPTH
-    paths = F.transform(F.sequence(F.lit(0), F.lit(ORDERS - 1)), lambda i: F.substring("signature", i * width + 1, F.lit(width)))
+    paths = F.transform(
+        F.sequence(F.lit(0), F.lit(ORDERS - 1)), lambda i: F.substring("signature", i * PATH_BYTES + 1, F.lit(PATH_BYTES))
+    )
     rows = texts.select(F.posexplode(paths).alias("tree", "path"), F.col("doc_id").alias("a"))
     schema = "tree int, path binary, a long, b long"
     runs = stored(
@@ -162,6 +174,38 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return sized.where(F.col("shared") * 100 >= (F.col("sizes") - F.col("shared")) * percent).select("a", "b")
 
 
+def apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """``a, b, group_a, group_b`` of the pairs that lie in different groups."""
+    of_a = groups.select(F.col("node").alias("a"), F.col("component").alias("group_a"))
+    of_b = groups.select(F.col("node").alias("b"), F.col("component").alias("group_b"))
+    return (
+        pairs.join(of_a, "a", "left")
+        .join(of_b, "b", "left")
+        .select("a", "b", F.coalesce("group_a", "a").alias("group_a"), F.coalesce("group_b", "b").alias("group_b"))
+        .where("group_a != group_b")
+    )
+
+
+def joined(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """Links that tie each group together and the new ones."""
+    return groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links)
+
+
+def centre_pairs(pairs: DataFrame, groups: DataFrame, links: DataFrame) -> DataFrame:
+    """For pairs of different groups: each document with the centres of the other's group."""
+    degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").count()
+    most_links = Window.partitionBy("component").orderBy(F.desc("count"), "node")
+    centres = (
+        degrees.join(groups, "node")
+        .withColumn("place", F.row_number().over(most_links))
+        .where(F.col("place") <= CENTRES)
+        .select("component", F.col("node").alias("centre"))
+    )
+    sides = pairs.select(F.col("a").alias("node"), F.col("group_b").alias("component")).union(pairs.select("b", "group_a"))
+    found = sides.distinct().join(centres, "component")
+    return found.select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` of every document.
 
@@ -187,16 +231,10 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
     nearest = pairs.groupBy("a").agg(F.min("b").alias("b")).union(pairs.groupBy("b").agg(F.max("a").alias("a")).select("a", "b"))
     links = stored(confirmed(nearest.distinct(), sets, percent), "links")
     groups = components(links)
-    of_a = groups.select(F.col("node").alias("a"), F.col("component").alias("group_a"))
-    of_b = groups.select(F.col("node").alias("b"), F.col("component").alias("group_b"))
-    apart = (
-        pairs.join(of_a, "a", "left")
-        .join(of_b, "b", "left")
-        .where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b"))
-        .select("a", "b")
-    )
-    more = stored(confirmed(stored(apart, "apart"), sets, percent), "links")
-    groups = components(links.union(more))
+    more = stored(confirmed(stored(apart(pairs, groups).select("a", "b"), "apart"), sets, percent), "links")
+    groups = components(joined(groups, more))
+    central = stored(centre_pairs(apart(pairs, groups), groups, links.union(more)), "centre-pairs")
+    groups = components(joined(groups, stored(confirmed(central, sets, percent), "links")))
 
     found = texts.join(groups, texts.doc_id == groups.node, "left").select(
         "set_key", F.coalesce("component", "doc_id").alias("component_id")
