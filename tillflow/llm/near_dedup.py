@@ -18,11 +18,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.llm.components import components
-from tillflow.llm.tables import stored
+from tillflow.llm.tables import bucket, stored
 from tillflow.llm.word_hashes import WordHashes, window_hashes
 
 SHINGLE_WORDS = 5
@@ -194,12 +194,12 @@ def joined(groups: DataFrame, links: DataFrame) -> DataFrame:
 def centre_pairs(pairs: DataFrame, groups: DataFrame, links: DataFrame) -> DataFrame:
     """For pairs of different groups: each document with the centres of the other's group."""
     degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").count()
-    most_links = Window.partitionBy("component").orderBy(F.desc("count"), "node")
+    # One centre for each slice of a group, so that tasks pass on a row a slice, not all members.
     centres = (
         degrees.join(groups, "node")
-        .withColumn("place", F.row_number().over(most_links))
-        .where(F.col("place") <= CENTRES)
-        .select("component", F.col("node").alias("centre"))
+        .groupBy("component", bucket("node", CENTRES).alias("slice"))
+        .agg(F.max_by("node", F.struct("count", "node")).alias("centre"))
+        .drop("slice")
     )
     sides = pairs.select(F.col("a").alias("node"), F.col("group_b").alias("component")).union(pairs.select("b", "group_a"))
     found = sides.distinct().join(centres, "component")
@@ -231,7 +231,8 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
     nearest = pairs.groupBy("a").agg(F.min("b").alias("b")).union(pairs.groupBy("b").agg(F.max("a").alias("a")).select("a", "b"))
     links = stored(confirmed(nearest.distinct(), sets, percent), "links")
     groups = components(links)
-    more = stored(confirmed(stored(apart(pairs, groups).select("a", "b"), "apart"), sets, percent), "links")
+    pairs = stored(apart(pairs, groups).select("a", "b"), "apart")
+    more = stored(confirmed(pairs, sets, percent), "links")
     groups = components(joined(groups, more))
     central = stored(centre_pairs(apart(pairs, groups), groups, links.union(more)), "centre-pairs")
     groups = components(joined(groups, stored(confirmed(central, sets, percent), "links")))
