@@ -225,6 +225,18 @@ def test_rules_count_and_reject_plain_faults(spark, empty):
     assert quality_rules.judged(empty).count() == 0
 
 
+def test_a_rule_that_blames_many_good_documents_loses_its_weight(spark):
+    # Made-up texts: a ruler line is harmless, symbols at every word and shouting are faults.
+    ruled = {i: _prose(i, 80) + "\n" + "#" * 12 for i in range(100)}
+    plain = {i: _prose(i, 80) for i in range(100, 400)}
+    marked = {i: _prose(i, 80).replace(" ", "$$ ") for i in range(400, 430)}
+    shouted = {i: _prose(i, 80).upper().replace(" ", "!! ") for i in range(430, 460)}
+    frame = spark.createDataFrame([*{**ruled, **plain, **marked, **shouted}.items()], "doc_id long, text string")
+    found = quality_rules.judged(frame)
+    assert found.where("doc_id < 100 AND symbols = 0").count() == 100
+    assert [r.doc_id for r in found.where("kept").orderBy("doc_id").collect()] == list(range(400))
+
+
 def test_vector_search_equals_brute_force(spark):
     rnd = np.random.default_rng(3)
     vectors = rnd.normal(size=(400, 64))

@@ -60,7 +60,10 @@ def measured(docs: DataFrame) -> DataFrame:
         "n_words": F.size("words"),
         "word_chars": F.length(F.array_join("words", "")),
         "n_symbols": F.regexp_count("text", F.lit(r"[#*$%&|<>]")),
+        "n_symbol_words": F.size(F.filter("words", lambda word: word.rlike(r"[#*$%&|<>]"))),
+        "n_letters": F.length(F.regexp_replace("text", r"[^\p{L}\p{M}]+", "")),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
+        "n_copied_chars": F.length(F.array_join("lines", "")) - F.length(F.array_join(F.array_distinct("lines"), "")),
         "n_repeat_words": F.when(repeats, _covered_words(F.col("windows"))).otherwise(0),
         "n_lines": F.size("lines"),
         "n_capitals": F.regexp_count("text", F.lit(r"\p{Lu}")),
@@ -70,7 +73,12 @@ def measured(docs: DataFrame) -> DataFrame:
 
 
 def rules() -> dict[str, Column]:
-    """Votes: 1 good, 0 bad, NULL no opinion.  Most rules know one fault and are silent without it."""
+    """Votes: 1 good, 0 bad, NULL no opinion.
+
+    Most rules know one fault and are silent without it.  Several rules look at
+    the same fault from different sides, so a real fault shows in their
+    agreement, and a harmless mark only in a single vote.
+    """
 
     def vote(bad: str, good: str = "false") -> Column:
         return F.when(F.expr(bad), 0).when(F.expr(good), 1)
@@ -79,7 +87,11 @@ def rules() -> dict[str, Column]:
         "word_length": vote("word_chars < 2 * n_words OR word_chars > 14 * n_words", "word_chars BETWEEN 3 * n_words AND 10 * n_words"),
         "repeated_words": vote("4 * n_repeat_words > n_words"),
         "repeated_lines": vote("2 * n_dup_lines > n_lines"),
+        "line_copies": vote("10 * n_dup_lines > 3 * n_lines"),
+        "copied_text": vote("8 * n_copied_chars > word_chars"),
         "symbols": vote("10 * n_symbols > n_words"),
+        "symbol_words": vote("10 * n_symbol_words > n_words"),
+        "letters": vote("8 * n_letters < 7 * word_chars"),
         "capitals": vote("2 * n_capitals > word_chars"),
         "calls": vote("10 * n_calls > n_words"),
     }
@@ -88,8 +100,6 @@ def rules() -> dict[str, Column]:
 # How often rules vote bad, vote good or are silent: on good and on bad documents.
 # The search for the real figures starts here.
 START = {"good": (0.002, 0.5, 0.498), "bad": (0.3, 0.3, 0.4)}
-# The rules name plain faults: at most so many good documents show any one of them.
-MOST_BLAMED = 0.002
 Habits = dict[str, dict[str, tuple[float, ...]]]
 
 
@@ -112,6 +122,7 @@ def learn_habits(votes: DataFrame, rounds: int = 10) -> tuple[Habits, float]:
     Documents with the same votes are counted together: at most 3 to the power
     of the number of rules.  The starting figures weigh as much as one document
     in a thousand, so a rule that hardly ever speaks keeps a sensible weight.
+    A rule that often blames documents alone, against all others, loses its weight.
     """
     patterns = stored(votes.groupBy(*rules()).agg(F.count(F.lit(1)).alias("n")).coalesce(1), "vote-patterns")
     cast = F.explode(F.array(*[F.struct(F.lit(rule).alias("rule"), F.col(rule).alias("vote")) for rule in rules()])).alias("cast")
@@ -132,7 +143,6 @@ def learn_habits(votes: DataFrame, rounds: int = 10) -> tuple[Habits, float]:
             found = [sums[rule, vote][side] if (rule, vote) in sums else 0.0 for vote in (0, 1, None)]
             start = 1 + sum(map(sum, (x.values() for x in sums.values()))) / len(habits) / 1000
             bad, good, _ = ((n + start * p) / (sum(found) + start) for n, p in zip(found, START[side], strict=True))
-            bad = min(bad, MOST_BLAMED) if side == "good" else bad
             return bad, good, 1 - bad - good
 
         habits = {rule: {side: habit(rule, side) for side in START} for rule in habits}
