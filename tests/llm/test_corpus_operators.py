@@ -194,6 +194,11 @@ def test_languages_are_told_on_texts_not_learned_from(spark, docs, empty):
     assert languages.identify(empty, model).count() == 0
 
 
+def test_documents_stay_if_no_language_is_known(docs):
+    kept = _by_id(languages.with_language(docs, languages.learn(docs)), "lang")
+    assert kept == {i: (None,) for i in (1, 2, 3, 7, 8, 9, 10, 11, 12)}
+
+
 def test_quality_is_learned_from_labels(spark, docs, empty):
     good = [(i, _prose(i, 50)) for i in range(0, 300, 2)]
     bad = [(i, _prose(i, 5) + f" {WORDS[i % 36]}" * 45) for i in range(1, 300, 2)]
