@@ -13,7 +13,7 @@ from tillflow.session import shared_root
 
 
 def tell_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in no language, and fill in languages that are missing."""
+    """Drop documents in no language, and set the language of the others."""
     return languages.with_language(docs, languages.learn(docs))
 
 

@@ -192,6 +192,8 @@ def test_languages_are_told_on_texts_not_learned_from(spark, docs, empty):
     assert found == {1000: ("xx", ["xx"]), 1001: ("yy", ["xx", "yy"]), 1002: ("und", []), 1003: ("und", [])}
     assert languages.predicted_languages(docs).where("lang_pred != 'und'").count() == 0  # no labels, no model
     assert languages.identify(empty, model).count() == 0
+    wrong = spark.createDataFrame([(1000, text("xx", 1000), "yy"), (1001, text("yy", 1001), None)], "doc_id long, text string, lang string")
+    assert _by_id(languages.with_language(wrong, model), "lang") == {1000: ("xx",), 1001: ("yy",)}
 
 
 def test_documents_stay_if_no_language_is_known(docs):

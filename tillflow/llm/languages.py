@@ -172,13 +172,13 @@ def predicted_languages(docs: DataFrame, folds: int = 4, held_out: int = 2) -> D
 
 
 def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The documents whose language can be told; a missing ``lang`` is filled in.
+    """The documents whose language can be told, with that language as their ``lang``.
 
     Documents without text, or without a letter in it, go.  Without a model no
-    language can be filled in, and ``lang`` stays as it is.
+    language can be told, and ``lang`` stays as it is.
     """
     plain = docs.drop("lang_pred", "score", "languages")
     if not model.languages:
         return plain.where(F.col("text").rlike(r"\p{L}"))
     told = identify(plain, model, tuple(plain.columns)).where(F.col("lang_pred") != UNDETERMINED)
-    return told.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*plain.columns)
+    return told.withColumn("lang", F.col("lang_pred")).select(*plain.columns)
