@@ -162,6 +162,17 @@ def test_copies_that_resemble_only_their_original_form_one_group(spark):
     assert near_dedup.near_duplicates(frame, 3, 85).where("component_id = 0").count() == len(texts)
 
 
+def test_pairs_inside_a_shared_template_are_all_found(spark):
+    template, texts = _prose(11, 330), []
+    for k in range(1500):
+        own = [f"own{k}x{i}" for i in range(70)]
+        texts.append(" ".join([template, *own]))
+        texts.append(" ".join([template, *own[:36], *[f"other{k}x{i}" for i in range(34)]]))
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = near_dedup.near_duplicates(frame, 3, 84)
+    assert found.where("component_id = doc_id - doc_id % 2").count() == len(texts)
+
+
 def test_repeated_passages_equal_brute_force(docs, empty):
     found = _by_id(substring_dedup.removal_digests(docs), "n_words", "n_removed", "kept_sha256")
     first: dict[tuple, int] = {}

@@ -8,7 +8,9 @@ order resolves ever deeper hashes, in an empty one the first few are enough.
 Neighbours in any of the orders are candidates, and a candidate pair is linked
 only if the full shingle sets are similar enough.  In a region so crowded that a
 document does not stand beside all its equals, it is also held against the
-centres of the groups around it: the members with the most links.
+centres of the groups around it: the members with the most links.  What is still
+apart there is joined on the rarest shingles of each document, which finds every
+similar pair.
 """
 
 from __future__ import annotations
@@ -206,6 +208,43 @@ def centre_pairs(pairs: DataFrame, groups: DataFrame, links: DataFrame) -> DataF
     return found.select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
 
 
+def rare_pairs(crowded: DataFrame, sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """All pairs of ``crowded`` documents in different groups whose sets may be similar enough.
+
+    Two similar sets share one of their rarest shingles, if of each set so many
+    are taken that the rest alone is too small an overlap.  A shared template is
+    common, so it hardly ever is among them.
+    """
+    shingles = stored(
+        sets.join(crowded, "doc_id", "left_semi").select("doc_id", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")),
+        "crowded-shingles",
+    )
+    known = shingles.join(shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "shingle")
+    # Shingles of one document alone come first in the order and match nothing.
+    ordered = known.groupBy("doc_id", "size").agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("common"))
+    least = F.expr(f"size - (size * {percent} + 99) div 100 + 1 - (size - size(common))").cast("int")
+    rare = ordered.withColumn("rare", F.slice("common", 1, F.greatest(least, F.lit(0)))).select(
+        "doc_id", "size", (F.col("size") - F.size("common")).alias("alone"), F.posexplode("rare.shingle").alias("at", "shingle")
+    )
+    # How much two sets can share if this is the first shingle they have in common.
+    rare = rare.withColumn("rest", F.col("size") - F.col("alone") - F.col("at")).drop("alone", "at")
+    of = groups.select(F.col("node").alias("doc_id"), "component")
+    rare = stored(rare.join(of, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")), "rare-shingles")
+    # Of two documents in different groups, one at least is outside the shingle's largest group.
+    largest = (
+        rare.groupBy("shingle", "component")
+        .count()
+        .groupBy("shingle")
+        .agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count(F.lit(1)).alias("groups"))
+        .where("groups > 1")
+    )
+    outside = rare.join(largest, "shingle").where("component != largest")
+    a, b = outside.alias("a"), rare.alias("b")
+    enough = f"least(a.rest, b.rest) * {100 + percent} >= (a.size + b.size) * {percent}"
+    near = F.expr(f"a.shingle = b.shingle AND a.component != b.component AND {enough}")
+    return a.join(b, near).select(F.least("a.doc_id", "b.doc_id").alias("a"), F.greatest("a.doc_id", "b.doc_id").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` of every document.
 
@@ -231,11 +270,16 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
     nearest = pairs.groupBy("a").agg(F.min("b").alias("b")).union(pairs.groupBy("b").agg(F.max("a").alias("a")).select("a", "b"))
     links = stored(confirmed(nearest.distinct(), sets, percent), "links")
     groups = components(links)
+    # Only a document with so many candidates can have more equals than stand beside it.
+    degrees = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).groupBy("doc_id").count()
+    crowded = stored(degrees.where(F.col("count") >= NEIGHBOURS).select("doc_id"), "crowded")
     pairs = stored(apart(pairs, groups).select("a", "b"), "apart")
     more = stored(confirmed(pairs, sets, percent), "links")
     groups = components(joined(groups, more))
     central = stored(centre_pairs(apart(pairs, groups), groups, links.union(more)), "centre-pairs")
     groups = components(joined(groups, stored(confirmed(central, sets, percent), "links")))
+    rare = stored(rare_pairs(crowded, sets, groups, percent), "rare-pairs")
+    groups = components(joined(groups, stored(confirmed(rare, sets, percent), "links")))
 
     found = texts.join(groups, texts.doc_id == groups.node, "left").select(
         "set_key", F.coalesce("component", "doc_id").alias("component_id")
