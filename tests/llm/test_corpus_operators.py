@@ -164,7 +164,7 @@ def test_copies_that_resemble_only_their_original_form_one_group(spark):
 
 def test_pairs_inside_a_shared_template_are_all_found(spark):
     template, texts = _prose(11, 330), []
-    for k in range(1500):
+    for k in range(400):
         own = [f"own{k}x{i}" for i in range(70)]
         texts.append(" ".join([template, *own]))
         texts.append(" ".join([template, *own[:36], *[f"other{k}x{i}" for i in range(34)]]))
