@@ -267,3 +267,19 @@ def test_vector_search_equals_brute_force(spark):
         best = [i for i in np.lexsort((np.arange(400), distance)).tolist() if i != q][:5]
         assert [r.vec_id for r in sorted(found, key=lambda r: r.rank) if r.query_id == q] == best
     assert vector_search.top_k(frame.where("false"), frame.where("false")).count() == 0
+
+
+def test_the_pipeline_keeps_columns_whose_names_its_stages_use(spark, docs, tmp_path):
+    import corpus_pipeline
+
+    # Made-up documents with columns named like results of the stages.
+    named = docs.selectExpr("doc_id", "text", "lang", "source", "n_chars", "doc_id AS target", "-doc_id AS copies", "'own' AS score", "'x' AS languages", "1 AS source_size")
+    named.write.parquet(str(tmp_path / "documents.parquet"))
+    kept = named
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, kept, str(tmp_path))
+        assert kept.schema.names == named.schema.names, name
+        assert kept.where("NOT (target = doc_id AND copies = -doc_id AND score = 'own' AND languages = 'x' AND source_size = 1)").count() == 0
+    coded = corpus_pipeline.run(spark, str(tmp_path))
+    assert coded.count() == kept.count() > 0
+    assert coded.where("n_tokens * 4 != length(ids)").count() == 0

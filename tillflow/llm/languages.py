@@ -13,11 +13,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillflow.llm.tables import uniform
+from tillflow.llm.token_pieces import slices
 from tillflow.llm.word_features import WordRows, ngram_buckets, text_sums
 
 BUCKETS = 1 << 16
@@ -114,19 +115,19 @@ def mixtures(evidence: np.ndarray, sizes: np.ndarray, rounds: int = 8) -> np.nda
     return shares
 
 
-def identify(docs: DataFrame, model: LanguageModel, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """The columns ``keep`` and ``lang_pred, score, languages`` of every document.
+TOLD = T.StructType().add("lang_pred", "string").add("score", "double").add("languages", T.ArrayType(T.StringType()))
+# Characters of the texts that are judged together, about.
+RUN_CHARACTERS = 1_000_000
 
-    The prediction is the language with the largest share, ``score`` that
-    share, and ``languages`` all that the text mixes.  Without a letter, or
-    without a model, the language is undetermined and the score 0.
+
+def told(text: str, model: LanguageModel) -> Column:
+    """What :func:`identify` says of the text column, as one struct.
+
+    Only the text goes to Python, in batches; the other columns of the table stay where they are.
     """
-    if not model.languages:
-        nothing = F.array().cast("array<string>")
-        return docs.select(*keep, F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"), nothing.alias("languages"))
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = SparkSession.active().sparkContext.broadcast(model)
 
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         names, table = shared.value.languages, shared.value.log_probability * EVIDENCE
 
         def score(words: list[bytes]) -> np.ndarray:
@@ -135,27 +136,33 @@ def identify(docs: DataFrame, model: LanguageModel, keep: tuple[str, ...] = ("do
 
         rows = WordRows(len(names), score)
         for batch in batches:
-            for start in range(0, len(batch), 1000):
-                part = batch.slice(start, 1000)
-                texts = [text.as_py().lower().split() if text.is_valid else [] for text in part.column(len(keep))]
-                at, sizes = rows.of(texts)
+            best, share, mixed = [], [], []
+            for run in slices((text.as_py() or b"" for text in batch), RUN_CHARACTERS):
+                at, sizes = rows.of([text.lower().split() for text in run])
                 shares = mixtures(rows.rows[at], sizes)
-                best = shares.argmax(axis=1)
-                told = sizes > 0
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        *part.columns[:-1],
-                        pa.array([names[b] if ok else UNDETERMINED for b, ok in zip(best, told, strict=True)]),
-                        pa.array(np.where(told, shares.max(axis=1), 0.0).astype(np.float64)),
-                        pa.array([[names[i] for i in np.flatnonzero(s)] if ok else [] for s, ok in zip(shares, told, strict=True)], pa.list_(pa.string())),
-                    ],
-                    [*keep, "lang_pred", "score", "languages"],
-                )
-
-    told = T.StructType().add("lang_pred", "string").add("score", "double").add("languages", T.ArrayType(T.StringType()))
-    schema = T.StructType([*docs.select(*keep).schema.fields, *told.fields])
-    lettered = F.when(F.col("text").rlike(r"\p{L}"), F.col("text").cast("binary"))
-    return docs.select(*keep, lettered.alias("_letters")).mapInArrow(predict, schema)
+                known = sizes > 0
+                best += [names[b] if ok else UNDETERMINED for b, ok in zip(shares.argmax(axis=1), known, strict=True)]
+                share.append(np.where(known, shares.max(axis=1), 0.0))
+                mixed += [[names[i] for i in np.flatnonzero(s)] if ok else [] for s, ok in zip(shares, known, strict=True)]
+            scores = pa.array(np.concatenate([*share, np.empty(0)]), pa.float64())
+            yield pa.StructArray.from_arrays([pa.array(best, pa.string()), scores, pa.array(mixed, pa.list_(pa.string()))], TOLD.names)
+
+    # Marked so that a filter on the result doesn't make Spark judge every text twice.
+    judge = F.arrow_udf(predict, TOLD).asNondeterministic()
+    return judge(F.when(F.col(text).rlike(r"\p{L}"), F.col(text).cast("binary")))
+
+
+def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """``doc_id, lang_pred, score, languages`` of every document.
+
+    The prediction is the language with the largest share, ``score`` that
+    share, and ``languages`` all that the text mixes.  Without a letter, or
+    without a model, the language is undetermined and the score 0.
+    """
+    if not model.languages:
+        nothing = F.array().cast("array<string>")
+        return docs.select("doc_id", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"), nothing.alias("languages"))
+    return docs.select("doc_id", told("text", model).alias("_told")).select("doc_id", "_told.*")
 
 
 def fold(doc_id: str, folds: int) -> Column:
@@ -177,8 +184,7 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Documents without text, or without a letter in it, go.  Without a model no
     language can be told, and ``lang`` stays as it is.
     """
-    plain = docs.drop("lang_pred", "score", "languages")
     if not model.languages:
-        return plain.where(F.col("text").rlike(r"\p{L}"))
-    told = identify(plain, model, tuple(plain.columns)).where(F.col("lang_pred") != UNDETERMINED)
-    return told.withColumn("lang", F.col("lang_pred")).select(*plain.columns)
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    judged = docs.withColumn("_told", told("text", model)).where(F.col("_told.lang_pred") != UNDETERMINED)
+    return judged.withColumn("lang", F.col("_told.lang_pred")).select(*docs.columns)

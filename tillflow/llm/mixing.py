@@ -72,38 +72,34 @@ def source_targets(weighted: DataFrame, share: float = 1.0, max_repeats: int = M
 
 
 def copies(docs: DataFrame, targets: DataFrame, seed: int = 17) -> DataFrame:
-    """Add ``source_size``, ``target`` and ``copies`` to every document.
+    """Add a struct ``_mix`` with ``source_size``, ``target`` and ``copies`` to every document.
 
     The extra copy depends on the id and the seed alone, so a rerun takes the
-    same documents; rows that repeat an id share its draw.
+    same documents; rows that repeat an id share its draw.  The document's own
+    columns keep their values, whatever their names.
     """
-    extra = uniform("doc_id", seed) < F.col("_rate") - F.floor("_rate")
-    rates = targets.select(
-        F.col("source").alias("_source"),
-        F.col("source_size").alias("source_size"),
-        F.col("target").alias("target"),
-        F.col("rate").alias("_rate"),
-    )
-    clashes = [c for c in ("source_size", "target", "copies") if c in docs.columns]
+    extra = uniform("doc_id", seed) < F.col("_of.rate") - F.floor("_of.rate")
+    rates = targets.select(F.col("source").alias("_source"), F.struct("source_size", "target", "rate").alias("_of"))
+    number = (F.floor("_of.rate") + extra.cast("long")).alias("copies")
     return (
-        docs.drop(*clashes)
-        .join(rates, F.col("source").eqNullSafe(F.col("_source")), "left")
-        .withColumn("copies", F.floor("_rate") + extra.cast("long"))
-        .drop("_source", "_rate")
+        docs.join(rates, F.col("source").eqNullSafe(F.col("_source")), "left")
+        .withColumn("_mix", F.struct("_of.source_size", "_of.target", number))
+        .drop("_source", "_of")
     )
 
 
 def mix(docs: DataFrame, seed: int = 17) -> DataFrame:
     """The mixed corpus: every document as many times as its source's rate says."""
     targets = stored(source_targets(cycled_weights(source_sizes(docs))), "mixing-targets")
-    taken = copies(docs, targets, seed).where("copies > 0")
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(*docs.columns)
+    taken = copies(docs, targets, seed).where("_mix.copies > 0")
+    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_mix.copies").cast("int")))).select(*docs.columns)
 
 
 def mixing_plan(docs: DataFrame, seed: int = 17) -> DataFrame:
     """What the mix takes of every document: ``doc_id, size, source_size, target, taken``."""
     sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
     targets = stored(source_targets(cycled_weights(source_sizes(docs))), "mixing-targets")
+    taken = (F.col("size") * F.col("_mix.copies")).alias("taken")
     return copies(sized, targets, seed).select(
-        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source", "copies"
+        "doc_id", "size", "_mix.source_size", "_mix.target", taken, "source", "_mix.copies"
     )

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from typing import TypeVar
 
 from tokenizers import Tokenizer
 
+T = TypeVar("T", str, bytes)
+
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """A tokenizer file in ``folder``, by default the one that TOKENIZER_DIR names."""
@@ -47,7 +50,7 @@ def as_symbols(piece: str) -> str:
     return piece.encode().decode("latin-1").translate(BYTE_SYMBOLS)
 
 
-def slices(texts: list[str], characters: int = 6_000_000) -> Iterator[list[str]]:
+def slices(texts: Iterable[T], characters: int = 6_000_000) -> Iterator[list[T]]:
     """Runs of texts that hold about so many characters, to bound a task's memory."""
     run, held = [], 0
     for text in texts:
