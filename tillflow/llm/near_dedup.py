@@ -24,8 +24,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.llm.components import components
+from tillflow.llm.shingle_sets import confirmed, full_sets, joined, shingle_set
 from tillflow.llm.tables import bucket, stored
-from tillflow.llm.word_hashes import WordHashes, window_hashes
+from tillflow.llm.word_hashes import WordHashes
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
@@ -50,17 +51,6 @@ _LEADING = np.arange(ORDERS * LEAST_PREFIX).reshape(ORDERS, LEAST_PREFIX)
 _DEEPER = np.array([_random.permutation(np.setdiff1d(np.arange(_HASHES), own))[:DEEPER] for own in _LEADING])
 
 
-def shingle_set(hashes: WordHashes, text: bytes, words: int) -> np.ndarray:
-    """Sorted hashes of a text's distinct shingles, A-Z in lower case.
-
-    A text of fewer words is one shingle as a whole; one without words has none.
-    """
-    sequence = hashes.of(text.lower().split())
-    if 0 < len(sequence) < words:
-        return window_hashes(sequence, len(sequence)) + np.uint64(len(sequence))
-    return np.unique(window_hashes(sequence, words))
-
-
 def signature(shingles: np.ndarray) -> bytes:
     """The document's path in each order, from the least value of its shingles under each hash function."""
     short = (shingles >> np.uint64(32)).astype(np.uint32)
@@ -151,31 +141,6 @@ def candidates(texts: DataFrame) -> DataFrame:
     return runs.union(across).where("a < b").select("a", "b").distinct()
 
 
-def full_sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
-    """``doc_id, shingles`` (whole sets) of the documents in ``wanted``."""
-
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
-        for batch in batches:
-            for start in range(0, len(batch), 256):
-                part = batch.slice(start, 256)
-                sets = [shingle_set(hashes, text.as_py() or b"", words).view(np.int64) for text in part.column(1)]
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sets, pa.list_(pa.int64()))], ["doc_id", "shingles"])
-
-    # The list grows with the corpus, so it is never sent to every executor.
-    chosen = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(wanted.hint("merge"), "doc_id", "left_semi")
-    return chosen.mapInArrow(build, "doc_id long, shingles array<long>")
-
-
-def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose sets share at least ``percent`` per cent of their union."""
-    left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left"))
-    right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right"))
-    shared = F.size(F.array_intersect("left", "right"))
-    sized = pairs.join(left, "a").join(right, "b").select("a", "b", shared.alias("shared"), (F.size("left") + F.size("right")).alias("sizes"))
-    return sized.where(F.col("shared") * 100 >= (F.col("sizes") - F.col("shared")) * percent).select("a", "b")
-
-
 def apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
     """``a, b, group_a, group_b`` of the pairs that lie in different groups."""
     of_a = groups.select(F.col("node").alias("a"), F.col("component").alias("group_a"))
@@ -188,11 +153,6 @@ def apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
     )
 
 
-def joined(groups: DataFrame, links: DataFrame) -> DataFrame:
-    """Links that tie each group together and the new ones."""
-    return groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links)
-
-
 def centre_pairs(pairs: DataFrame, groups: DataFrame, links: DataFrame) -> DataFrame:
     """For pairs of different groups: each document with the centres of the other's group."""
     degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").count()

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillflow.llm import (
     bpe,
+    collocations,
+    hard_negatives,
     languages,
     mixing,
     near_dedup,
+    overlap_join,
     quality_model,
     quality_rules,
     sharding,
@@ -71,3 +75,20 @@ def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Words of every document that stand in an earlier one within a passage of 13 words or more."""
     return substring_dedup.removal_digests(_table(spark, folder, "documents"))
+
+
+def overlapping_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share 80 % of their five-word shingles, without losing a pair."""
+    return overlap_join.linked_documents(_table(spark, folder, "documents"))
+
+
+def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every hundredth vector; every seventh row carries a wrong label on purpose."""
+    vectors = _table(spark, folder, "embeddings")
+    shifted = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.hard_negatives(vectors.withColumn("label", shifted), vectors.where("vec_id % 100 = 0"))
+
+
+def strong_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest phrases of each language."""
+    return collocations.collocations(_table(spark, folder, "documents"))
