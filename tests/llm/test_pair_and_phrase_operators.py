@@ -78,7 +78,7 @@ def test_overlap_join_settles_a_large_group_and_a_shared_template(spark, monkeyp
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == _components(texts, 5, 80)
 
 
-def test_overlap_join_of_nothing(spark):
+def test_overlap_join_of_empty_tables(spark):
     assert overlap_join.linked_documents(_frame(spark, {1: "x"}).where("false")).count() == 0
     assert [r.component_id for r in overlap_join.linked_documents(_frame(spark, {7: None})).collect()] == [7]
 

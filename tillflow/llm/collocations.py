@@ -9,8 +9,8 @@ of the leaves below it.  A beginning that is too common for one range runs over
 several, which add up.
 
 A phrase is no more common than any two words in it.  So words are counted first,
-then pairs of common words, and only suffixes that begin with a common pair are
-put in order, up to where the next pair is rare.  Tasks know common words and
+then pairs of common words, and only suffixes that begin with two common pairs
+are put in order, up to where the next pair is rare.  Tasks know common words and
 pairs from a bit table of fixed size, which lets some rare ones through and never
 holds back a common one.
 """
@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillflow.llm.bit_table import among, bit_table
 from tillflow.llm.tables import stored
 from tillflow.llm.token_pieces import slices
 from tillflow.llm.word_hashes import FOLD, SPREAD, WordHashes
@@ -36,7 +37,6 @@ LEAST_COUNT = 100
 ABSORBED_PERCENT = 100
 REPORTED = 2000
 NO_LANGUAGE = "und"
-TABLE_BITS = 1 << 24
 # Characters of the texts that are counted together, and distinct words that a task counts at a time.
 RUN_CHARACTERS = 4_000_000
 COUNTED_WORDS = 500_000
@@ -87,22 +87,6 @@ def count_words(texts: DataFrame) -> DataFrame:
     return found.groupBy("lang", "hash", "word").agg(F.sum("n").alias("n"))
 
 
-def common_bits(hashes: DataFrame) -> np.ndarray:
-    """A bit table of fixed size in which the bit of every ``hash`` is set."""
-    at = F.pmod("hash", F.lit(TABLE_BITS))
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (at % 64).cast("int"))
-    cells = hashes.groupBy(F.floor(at / 64).alias("cell")).agg(F.bit_or(bit).alias("bits")).toPandas()
-    table = np.zeros(TABLE_BITS // 64, np.int64)
-    table[cells["cell"].to_numpy(np.int64)] = cells["bits"].to_numpy(np.int64)
-    return table.view(np.uint8)
-
-
-def among(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """Which hashes have their bit set."""
-    at = (hashes % np.uint64(TABLE_BITS)).astype(np.int64)
-    return (table[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1
-
-
 def pair_hashes(lang: str, hashes: np.ndarray) -> np.ndarray:
     """A hash of each word and the one after it, different in every language."""
     seed = np.uint64(WordHashes()[lang.encode()])
@@ -127,13 +111,28 @@ def _common_words(texts: DataFrame, words: np.ndarray, output: Callable, schema:
 
 
 def count_pairs(texts: DataFrame, words: np.ndarray) -> DataFrame:
-    """``hash, n`` of every pair of common words that stand side by side."""
+    """``lang, w1, w2, n`` of every pair of common words that stand side by side."""
 
     def pairs(lang: str, sequence: np.ndarray, common: np.ndarray) -> pa.RecordBatch:
-        found, n = np.unique(pair_hashes(lang, sequence)[common[:-1] & common[1:]], return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["hash", "n"])
+        at = np.flatnonzero(common[:-1] & common[1:])
+        _, first, n = np.unique(pair_hashes(lang, sequence)[at], return_index=True, return_counts=True)
+        left, right = sequence[at[first]], sequence[at[first] + 1]
+        return pa.RecordBatch.from_arrays([pa.array([lang] * len(n), pa.string()), *(pa.array(w.view(np.int64)) for w in (left, right)), pa.array(n)], ["lang", "w1", "w2", "n"])
+
+    found = _common_words(texts, words, pairs, "lang string, w1 long, w2 long, n long")
+    return found.groupBy("lang", "w1", "w2").agg(F.sum("n").alias("n"))
+
+
+def hashed_pairs(pairs: DataFrame) -> DataFrame:
+    """The ``hash`` by which tasks know each pair."""
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = np.column_stack([batch.column(i).to_numpy().view(np.uint64) for i in (1, 2)])
+            found = [pair_hashes(lang, both)[0] for lang, both in zip(batch.column(0).to_pylist(), words, strict=True)]
+            yield pa.RecordBatch.from_arrays([pa.array(np.array(found, np.uint64).view(np.int64))], ["hash"])
 
-    return _common_words(texts, words, pairs, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
+    return pairs.select("lang", "w1", "w2").mapInArrow(hashed, "hash long")
 
 
 def suffixes(texts: DataFrame, words: np.ndarray, pairs: np.ndarray) -> DataFrame:
@@ -146,7 +145,8 @@ def suffixes(texts: DataFrame, words: np.ndarray, pairs: np.ndarray) -> DataFram
     def cut(lang: str, sequence: np.ndarray, common: np.ndarray) -> pa.RecordBatch:
         goes_on = common[:-1] & common[1:]
         goes_on &= among(shared.value, pair_hashes(lang, sequence))
-        starts = np.flatnonzero(goes_on)
+        # A pair that stands alone has been counted already.
+        starts = np.flatnonzero(goes_on[:-1] & goes_on[1:])
         padded, goes_on = np.r_[sequence, np.zeros(LONGEST, np.uint64)], np.r_[goes_on, np.zeros(LONGEST, bool)]
         rows, alive = np.zeros((len(starts), LONGEST), np.uint64), np.ones(len(starts), bool)
         for depth in range(LONGEST):
@@ -160,7 +160,7 @@ def suffixes(texts: DataFrame, words: np.ndarray, pairs: np.ndarray) -> DataFram
 
 
 def subtree_counts(ordered: DataFrame, least: int) -> DataFrame:
-    """``lang, words, n`` of the phrases of two words or more that are common in a range of ordered suffixes.
+    """``lang, words, n`` of the phrases of three words or more that are common in a range of ordered suffixes.
 
     A phrase at either end of a range may go on beyond it, so its part is always given.
     """
@@ -173,8 +173,8 @@ def subtree_counts(ordered: DataFrame, least: int) -> DataFrame:
             langs = batch.column(0).dictionary_encode()
             n, known = batch.column(LONGEST + 1).to_numpy(), langs.indices.to_numpy()
             new = np.r_[True, known[1:] != known[:-1]]
-            new[1:] |= levels[1:, 0] != levels[:-1, 0]
-            for depth in range(2, LONGEST + 1):
+            new[1:] |= (levels[1:, :2] != levels[:-1, :2]).any(axis=1)
+            for depth in range(3, LONGEST + 1):
                 new[1:] |= levels[1:, depth - 1] != levels[:-1, depth - 1]
                 starts = np.flatnonzero(new)
                 totals = np.add.reduceat(n, starts)
@@ -194,13 +194,14 @@ def common_phrases(docs: DataFrame, least: int = LEAST_COUNT) -> tuple[DataFrame
     texts = docs.where("text IS NOT NULL").select(lang, F.col("text").cast("binary").alias("text"))
     words = stored(count_words(texts), "word-counts")
     common = words.where(F.col("n") >= least)
-    word_bits = common_bits(common.select("hash"))
+    word_bits = bit_table(common, "hash")
     pairs = stored(count_pairs(texts, word_bits).where(F.col("n") >= least), "common-pairs")
-    cut = stored(suffixes(texts, word_bits, common_bits(pairs)), "suffixes")
+    cut = stored(suffixes(texts, word_bits, bit_table(hashed_pairs(pairs), "hash")), "suffixes")
     ordered = cut.repartitionByRange("lang", *_DEPTHS).sortWithinPartitions("lang", *_DEPTHS)
     found = subtree_counts(ordered, least).groupBy("lang", "words").agg(F.sum("n").alias("a")).where(F.col("a") >= least)
     singles = common.select("lang", F.array("hash").alias("words"), F.col("n").alias("a"))
-    return stored(found.union(singles), "common-phrases"), words
+    doubles = pairs.select("lang", F.array("w1", "w2"), "n")
+    return stored(found.union(doubles).union(singles), "common-phrases"), words
 
 
 def collocations(docs: DataFrame, least: int = LEAST_COUNT, reported: int = REPORTED, absorbed: int = ABSORBED_PERCENT) -> DataFrame:

@@ -7,10 +7,8 @@ with the longest common prefix stand side by side: in a crowded region the
 order resolves ever deeper hashes, in an empty one the first few are enough.
 Neighbours in any of the orders are candidates, and a candidate pair is linked
 only if the full shingle sets are similar enough.  In a region so crowded that a
-document does not stand beside all its equals, it is also held against the
-centres of the groups around it: the members with the most links.  What is still
-apart there is joined on the rarest shingles of each document, which finds every
-similar pair.
+document does not stand beside all its equals, its documents are joined once
+more by the overlap of their sets, which finds every similar pair.
 """
 
 from __future__ import annotations
@@ -23,9 +21,11 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.llm.bit_table import bit_table
 from tillflow.llm.components import components
-from tillflow.llm.shingle_sets import confirmed, full_sets, joined, shingle_set
-from tillflow.llm.tables import bucket, stored
+from tillflow.llm.overlap_join import link_all, points, sets_of
+from tillflow.llm.shingle_sets import confirmed, shingle_set
+from tillflow.llm.tables import stored
 from tillflow.llm.word_hashes import WordHashes
 
 SHINGLE_WORDS = 5
@@ -34,13 +34,11 @@ SIMILARITY_PERCENT = 80
 ORDERS = 14
 # A candidate shares at least so many leading hashes and is among so many next documents.
 LEAST_PREFIX = 3
-NEIGHBOURS = 5
+NEIGHBOURS = 2
 # A path is its leading hashes in full, then one byte of each deeper hash: enough to
 # put the closest documents side by side.
 DEEPER = 20
 PATH_BYTES = 4 * LEAST_PREFIX + DEEPER
-# Members of a group that stand for it in a crowded region.
-CENTRES = 6
 
 _random = np.random.default_rng(20240229)
 # Every order has leading hashes of its own; the deeper ones are drawn from the others.
@@ -88,11 +86,17 @@ _RUN = pa.schema([("tree", pa.int32()), ("path", pa.binary()), ("a", pa.int64())
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of documents close to each other in a sorted run, and the run's ends.
+    """Pairs of documents close to each other in a sorted run, crowded documents, and the run's ends.
 
-    A row without ``b`` is one of the first or last documents of the run, which
-    may have neighbours in the runs beside it.
+    A row without ``b`` is a document with more neighbours than are paired or, if
+    it has a ``path``, one of the first or last of the run, which may have
+    neighbours in the runs beside it.
     """
+    reach = NEIGHBOURS + 1
+
+    def found(a: np.ndarray, b: np.ndarray | None = None) -> pa.RecordBatch:
+        none = [pa.nulls(len(a), pa.int32()), pa.nulls(len(a), pa.binary())]
+        return pa.RecordBatch.from_arrays([*none, pa.array(a), pa.nulls(len(a), pa.int64()) if b is None else pa.array(b)], schema=_RUN)
 
     def end(rows: pa.Table) -> pa.RecordBatch:
         columns = [rows[c].combine_chunks() for c in ("tree", "path", "a")]
@@ -104,28 +108,28 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not len(rows):
             continue
         if tail is None:
-            yield end(rows.slice(0, NEIGHBOURS))
+            yield end(rows.slice(0, reach))
         start = len(tail) if tail is not None else 0
         rows = pa.concat_tables([tail, rows]) if start else rows
         ids = rows["a"].to_numpy()
         paths = np.frombuffer(b"".join(rows["path"].to_pylist()), np.uint32).reshape(len(rows), -1)
         paths = np.column_stack([rows["tree"].to_numpy().astype(np.uint32), paths[:, :LEAST_PREFIX]])
-        found = [np.empty((0, 2), np.int64)]
+        pairs = [np.empty((0, 2), np.int64)]
         for k in range(1, min(NEIGHBOURS, len(rows) - 1) + 1):
             close = (paths[k:] == paths[:-k]).all(axis=1)
             close[: max(0, start - k)] = False  # both were in the batch before
-            found.append(np.column_stack([ids[:-k][close], ids[k:][close]]))
-        pairs = np.unique(np.sort(np.concatenate(found), axis=1), axis=0)
-        if len(pairs):
-            empty = [pa.nulls(len(pairs), pa.int32()), pa.nulls(len(pairs), pa.binary())]
-            yield pa.RecordBatch.from_arrays([*empty, pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], schema=_RUN)
-        tail = rows.slice(max(0, len(rows) - NEIGHBOURS))
+            pairs.append(np.column_stack([ids[:-k][close], ids[k:][close]]))
+        yield found(*np.unique(np.sort(np.concatenate(pairs), axis=1), axis=0).T)
+        if len(rows) > reach:
+            full = np.flatnonzero((paths[reach:] == paths[:-reach]).all(axis=1))
+            yield found(np.unique(ids[full[:, None] + np.arange(reach + 1)]))
+        tail = rows.slice(max(0, len(rows) - reach))
     if tail is not None:
         yield end(tail)
 
 
-def candidates(texts: DataFrame) -> DataFrame:
-    """Pairs ``a < b`` of documents that stand close in some order of the forest."""
+def candidates(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pairs ``a < b`` of documents that stand close in some order of the forest, and the ``doc_id`` of crowded ones."""
     paths = F.transform(
         F.sequence(F.lit(0), F.lit(ORDERS - 1)), lambda i: F.substring("signature", i * PATH_BYTES + 1, F.lit(PATH_BYTES))
     )
@@ -136,73 +140,9 @@ def candidates(texts: DataFrame) -> DataFrame:
         "forest-runs",
     )
     # The ends of the runs are a few rows for each task; put in order, they show the pairs across runs.
-    ends = runs.where("b IS NULL").select("tree", "path", "a").distinct().coalesce(1).sortWithinPartitions("tree", "path", "a")
-    across = ends.mapInArrow(_neighbours, schema)
-    return runs.union(across).where("a < b").select("a", "b").distinct()
-
-
-def apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
-    """``a, b, group_a, group_b`` of the pairs that lie in different groups."""
-    of_a = groups.select(F.col("node").alias("a"), F.col("component").alias("group_a"))
-    of_b = groups.select(F.col("node").alias("b"), F.col("component").alias("group_b"))
-    return (
-        pairs.join(of_a, "a", "left")
-        .join(of_b, "b", "left")
-        .select("a", "b", F.coalesce("group_a", "a").alias("group_a"), F.coalesce("group_b", "b").alias("group_b"))
-        .where("group_a != group_b")
-    )
-
-
-def centre_pairs(pairs: DataFrame, groups: DataFrame, links: DataFrame) -> DataFrame:
-    """For pairs of different groups: each document with the centres of the other's group."""
-    degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").count()
-    # One centre for each slice of a group, so that tasks pass on a row a slice, not all members.
-    centres = (
-        degrees.join(groups, "node")
-        .groupBy("component", bucket("node", CENTRES).alias("slice"))
-        .agg(F.max_by("node", F.struct("count", "node")).alias("centre"))
-        .drop("slice")
-    )
-    sides = pairs.select(F.col("a").alias("node"), F.col("group_b").alias("component")).union(pairs.select("b", "group_a"))
-    found = sides.distinct().join(centres, "component")
-    return found.select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
-
-
-def rare_pairs(crowded: DataFrame, sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """All pairs of ``crowded`` documents in different groups whose sets may be similar enough.
-
-    Two similar sets share one of their rarest shingles, if of each set so many
-    are taken that the rest alone is too small an overlap.  A shared template is
-    common, so it hardly ever is among them.
-    """
-    shingles = stored(
-        sets.join(crowded, "doc_id", "left_semi").select("doc_id", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")),
-        "crowded-shingles",
-    )
-    known = shingles.join(shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "shingle")
-    # Shingles of one document alone come first in the order and match nothing.
-    ordered = known.groupBy("doc_id", "size").agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("common"))
-    least = F.expr(f"size - (size * {percent} + 99) div 100 + 1 - (size - size(common))").cast("int")
-    rare = ordered.withColumn("rare", F.slice("common", 1, F.greatest(least, F.lit(0)))).select(
-        "doc_id", "size", (F.col("size") - F.size("common")).alias("alone"), F.posexplode("rare.shingle").alias("at", "shingle")
-    )
-    # How much two sets can share if this is the first shingle they have in common.
-    rare = rare.withColumn("rest", F.col("size") - F.col("alone") - F.col("at")).drop("alone", "at")
-    of = groups.select(F.col("node").alias("doc_id"), "component")
-    rare = stored(rare.join(of, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")), "rare-shingles")
-    # Of two documents in different groups, one at least is outside the shingle's largest group.
-    largest = (
-        rare.groupBy("shingle", "component")
-        .count()
-        .groupBy("shingle")
-        .agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count(F.lit(1)).alias("groups"))
-        .where("groups > 1")
-    )
-    outside = rare.join(largest, "shingle").where("component != largest")
-    a, b = outside.alias("a"), rare.alias("b")
-    enough = f"least(a.rest, b.rest) * {100 + percent} >= (a.size + b.size) * {percent}"
-    near = F.expr(f"a.shingle = b.shingle AND a.component != b.component AND {enough}")
-    return a.join(b, near).select(F.least("a.doc_id", "b.doc_id").alias("a"), F.greatest("a.doc_id", "b.doc_id").alias("b")).distinct()
+    ends = runs.where("path IS NOT NULL").select("tree", "path", "a").distinct().coalesce(1).sortWithinPartitions("tree", "path", "a")
+    seen = runs.union(ends.mapInArrow(_neighbours, schema)).where("path IS NULL")
+    return seen.where("a < b").select("a", "b").distinct(), seen.where("b IS NULL").select(F.col("a").alias("doc_id")).distinct()
 
 
 def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
@@ -221,25 +161,12 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
         .agg(F.min("doc_id").alias("doc_id"), F.min("signature").alias("signature")),
         "distinct-texts",
     )
-    pairs = stored(candidates(texts.where("doc_id IS NOT NULL")), "candidates")
-    paired = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    sets = stored(full_sets(docs, stored(paired, "paired"), words), "full-sets")
-
-    # First each document is held against one neighbour; in crowded groups that
-    # joins most of them, and only pairs between different groups are left.
-    nearest = pairs.groupBy("a").agg(F.min("b").alias("b")).union(pairs.groupBy("b").agg(F.max("a").alias("a")).select("a", "b"))
-    links = stored(confirmed(nearest.distinct(), sets, percent), "links")
-    groups = components(links)
-    # Only a document with so many candidates can have more equals than stand beside it.
-    degrees = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).groupBy("doc_id").count()
-    crowded = stored(degrees.where(F.col("count") >= NEIGHBOURS).select("doc_id"), "crowded")
-    pairs = stored(apart(pairs, groups).select("a", "b"), "apart")
-    more = stored(confirmed(pairs, sets, percent), "links")
-    groups = components(joined(groups, more))
-    central = stored(centre_pairs(apart(pairs, groups), groups, links.union(more)), "centre-pairs")
-    groups = components(joined(groups, stored(confirmed(central, sets, percent), "links")))
-    rare = stored(rare_pairs(crowded, sets, groups, percent), "rare-pairs")
-    groups = components(joined(groups, stored(confirmed(rare, sets, percent), "links")))
+    pairs, crowded = candidates(texts.where("doc_id IS NOT NULL"))
+    pairs = stored(pairs, "candidates")
+    groups = components(stored(confirmed(pairs, sets_of(docs, pairs, words), percent), "links"))
+    # Beside a crowded document not all its equals have stood.
+    keyed = stored(points(docs, words, percent, bit_table(crowded, "doc_id")), "crowded-points")
+    groups = link_all(docs, keyed.join(texts.select("set_key", "doc_id"), ["set_key", "doc_id"], "left_semi"), words, percent, groups)
 
     found = texts.join(groups, texts.doc_id == groups.node, "left").select(
         "set_key", F.coalesce("component", "doc_id").alias("component_id")

@@ -27,8 +27,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.llm.bit_table import among, bit_table
 from tillflow.llm.components import components
-from tillflow.llm.shingle_sets import confirmed, full_sets, joined, shingle_set
+from tillflow.llm.shingle_sets import confirmed, joined, shingle_set
 from tillflow.llm.tables import stored
 from tillflow.llm.word_hashes import FOLD, SPREAD, WordHashes
 
@@ -47,6 +48,9 @@ FANOUT = 8
 TREE_ROWS = 4000
 # Parts of the keys that are joined in turn before all of them are.
 TURNS = 8
+# Shingles in a group at most, on average, when counts are compared: few enough to tell
+# near misses apart under a crowded key, and many where few documents meet.
+FINE_LOAD, COARSE_LOAD = 2, 16
 # Counts compared at a time.
 COMPARED = 1 << 23
 
@@ -80,9 +84,9 @@ def content_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(found)
 
 
-def group_counts(shingles: np.ndarray) -> np.ndarray:
-    """Number of shingles in each group; there are as many groups as shingles, rounded up to a power of two."""
-    groups = 1 << max(4, int(len(shingles) - 1).bit_length())
+def group_counts(shingles: np.ndarray, load: int) -> np.ndarray:
+    """Number of shingles in each group; there is a power of two of groups, with up to ``load`` shingles on average."""
+    groups = 1 << max(3, int(len(shingles) // load).bit_length())
     at = ((shingles >> np.uint64(32)) * np.uint64(groups)) >> np.uint64(32)
     return np.minimum(np.bincount(at.astype(np.int64), minlength=groups), 255).astype(np.uint8)
 
@@ -219,12 +223,19 @@ def whole_keys(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[t
         yield held, np.array([0])
 
 
-def points(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """``doc_id, n_shingles, set_key, keys`` of every document; no key without words."""
+def points(docs: DataFrame, words: int, percent: int, only: np.ndarray | None = None) -> DataFrame:
+    """``doc_id, n_shingles, set_key, keys, fine, coarse`` of every document: keys to meet under, and group counts; no key without words.
+
+    With ``only``, a bit table of ids, just the documents in it.
+    """
+
+    shared = docs.sparkSession.sparkContext.broadcast(only)
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
+            if shared.value is not None:
+                batch = batch.filter(pa.array(among(shared.value, batch.column(0).to_numpy())))
             for start in range(0, len(batch), 512):
                 part = batch.slice(start, 512)
                 sets = [shingle_set(hashes, text.as_py() or b"", words) for text in part.column(1)]
@@ -234,26 +245,21 @@ def points(docs: DataFrame, words: int, percent: int) -> DataFrame:
                     pa.array([xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets], pa.binary()),
                     pa.array([content_keys(s, percent).view(np.int64) if len(s) else [] for s in sets], pa.list_(pa.int64())),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_key", "keys"])
+                columns += [pa.array([group_counts(s, load).tobytes() for s in sets], pa.binary()) for load in (FINE_LOAD, COARSE_LOAD)]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_key", "keys", "fine", "coarse"])
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
-    return texts.mapInArrow(build, "doc_id long, n_shingles long, set_key binary, keys array<long>")
+    return texts.mapInArrow(build, "doc_id long, n_shingles long, set_key binary, keys array<long>, fine binary, coarse binary")
 
 
 def meetings(texts: DataFrame) -> DataFrame:
-    """``key, doc_id, before`` for keys that several documents may have; ``before`` is the next lower id under the key.
+    """``key, doc_id`` for keys that several documents may have.
 
     The rows of one key may be dealt over several tasks, so the first and last
     key of a task always stay.
     """
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def rows(part: pa.Table, chosen: np.ndarray) -> pa.RecordBatch:
-            keys, ids = part["key"].to_numpy(), part["doc_id"].to_numpy()
-            alike = np.r_[False, keys[1:] == keys[:-1]]
-            before = pa.array(np.r_[0, ids[:-1]][chosen], mask=~alike[chosen])
-            return pa.RecordBatch.from_arrays([pa.array(keys[chosen]), pa.array(ids[chosen]), before], ["key", "doc_id", "before"])
-
         first, last = None, None
         for batch in batches:
             if not len(batch):
@@ -266,22 +272,30 @@ def meetings(texts: DataFrame) -> DataFrame:
             chosen = np.r_[False, alike] | np.r_[alike, False] | (keys == first) | (keys == keys[-1])
             chosen[0] &= last is None
             last = batch.slice(len(batch) - 1)
-            yield rows(part, chosen)
+            yield pa.RecordBatch.from_arrays([pa.array(part[c].to_numpy()[chosen]) for c in ("key", "doc_id")], ["key", "doc_id"])
 
     keyed = texts.select(F.explode("keys").alias("key"), "doc_id")
-    return keyed.repartitionByRange("key", "doc_id").sortWithinPartitions("key", "doc_id").mapInArrow(meet, "key long, doc_id long, before long")
+    return keyed.repartitionByRange("key", "doc_id").sortWithinPartitions("key", "doc_id").mapInArrow(meet, "key long, doc_id long")
 
 
-def count_vectors(sets: DataFrame) -> DataFrame:
-    """``doc_id, size, counts`` from ``doc_id, shingles``."""
+def sets_of(docs: DataFrame, pairs: DataFrame, words: int) -> DataFrame:
+    """``doc_id, shingles`` (whole sets) of the documents in ``pairs``, and perhaps some others.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Tasks know the documents from a bit table, so the texts aren't shuffled.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(bit_table(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), "doc_id"))
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
         for batch in batches:
-            sets = [s.values.to_numpy().view(np.uint64) for s in batch.column(1)]
-            vectors = pa.array([group_counts(s).tobytes() for s in sets], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([len(s) for s in sets], pa.int64()), vectors], ["doc_id", "size", "counts"])
+            wanted = batch.filter(pa.array(among(shared.value, batch.column(0).to_numpy())))
+            for start in range(0, len(wanted), 256):
+                part = wanted.slice(start, 256)
+                sets = [shingle_set(hashes, text.as_py() or b"", words).view(np.int64) for text in part.column(1)]
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sets, pa.list_(pa.int64()))], ["doc_id", "shingles"])
 
-    return sets.select("doc_id", "shingles").mapInArrow(count, "doc_id long, size long, counts binary")
+    texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
+    return texts.mapInArrow(build, "doc_id long, shingles array<long>")
 
 
 def open_cells(met: DataFrame, vectors: DataFrame, groups: DataFrame) -> DataFrame:
@@ -293,14 +307,15 @@ def open_cells(met: DataFrame, vectors: DataFrame, groups: DataFrame) -> DataFra
         owned.groupBy("key")
         .agg(F.count(F.lit(1)).alias("rows"), F.min("component").alias("low"), F.max("component").alias("high"))
         .where("low < high")
-        .select("key", F.ceil(F.col("rows") / TREE_ROWS).cast("int").alias("slices"))
+        .select("key", (F.col("rows") > FANOUT).alias("crowded"), F.ceil(F.col("rows") / TREE_ROWS).cast("int").alias("slices"))
     )
     # A key with very many documents is cut into slices, and every two slices meet in a cell.
     sliced = owned.join(open_keys, "key").withColumn("slice", F.pmod(F.xxhash64("doc_id"), F.col("slices")).cast("int"))
     cells = sliced.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1))).select(
-        "key", F.least("slice", "other").alias("i"), F.greatest("slice", "other").alias("j"), "slice", "doc_id", "component"
+        "key", F.least("slice", "other").alias("i"), F.greatest("slice", "other").alias("j"), "slice", "doc_id", "component", "crowded"
     )
-    return cells.join(vectors, "doc_id").repartition("key", "i", "j").sortWithinPartitions("key", "i", "j")
+    counted = cells.join(vectors, "doc_id").withColumn("counts", F.when(F.col("crowded"), F.col("fine")).otherwise(F.col("coarse")))
+    return counted.drop("fine", "coarse", "crowded").repartition("key", "i", "j").sortWithinPartitions("key", "i", "j")
 
 
 def tree_join(cells: DataFrame, percent: int, best: bool) -> DataFrame:
@@ -331,41 +346,48 @@ def tree_join(cells: DataFrame, percent: int, best: bool) -> DataFrame:
     return cells.mapInArrow(join, "a long, b long, likeness double")
 
 
-def linked_documents(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
-    """``doc_id, n_shingles, component_id`` of every document.
+def link_all(docs: DataFrame, texts: DataFrame, words: int, percent: int, groups: DataFrame | None = None) -> DataFrame:
+    """``node, component`` of every linked document among ``texts``, which come from :func:`points` with a set each.
 
-    Two documents are linked if ``100 * shared >= percent * union`` holds for
-    their sets of ``words``-word shingles, A-Z in lower case; a text of fewer
-    words is one shingle as a whole.  The component is the least ``doc_id`` that
-    links lead to.  A document without words (or a NULL text) has no shingle and
-    no link.  Rows that repeat a ``doc_id`` are one document, and a row without
-    an id belongs to the component of the documents with the same words.
+    ``groups`` are components that are known already; they take up the new links.
     """
-    everything = stored(points(docs, words, percent), "points")
-    texts = everything.where("set_key IS NOT NULL AND doc_id IS NOT NULL")
-    chosen = stored(texts.groupBy("set_key").agg(F.min("doc_id").alias("doc_id")), "distinct-sets")
-    met = stored(meetings(texts.join(chosen, ["set_key", "doc_id"], "left_semi")), "meetings")
-
-    partners = met.where("before IS NOT NULL").groupBy("doc_id", "before").agg(F.count(F.lit(1)).alias("n"))
-    partner = partners.groupBy("doc_id").agg(F.max_by("before", F.struct("n", "before")).alias("a")).select("a", F.col("doc_id").alias("b"))
-    wanted = met.join(met.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "key", "left_semi").select("doc_id").distinct()
-    sets = stored(full_sets(docs, stored(wanted, "wanted"), words), "full-sets")
-    groups = components(stored(confirmed(partner, sets, percent), "links"))
-    vectors = stored(count_vectors(sets), "count-vectors")
+    met = stored(meetings(texts), "meetings")
+    vectors = stored(texts.select("doc_id", F.col("n_shingles").alias("size"), "fine", "coarse").dropDuplicates(["doc_id"]), "count-vectors")
+    if groups is None:
+        groups = docs.sparkSession.createDataFrame([], "node long, component long")
+
+    def links_among(pairs: DataFrame) -> DataFrame:
+        pairs = stored(pairs, "possible-pairs")
+        return stored(confirmed(pairs, sets_of(docs, pairs, words), percent), "links")
+
     # Each document is held against its most alike partner, under a part of the keys at a time,
     # until that links few more; most documents of a large group are in one component then.
     turn, most = F.pmod(F.xxhash64("key"), F.lit(TURNS)), 0
     for k in range(TURNS):
         near = tree_join(open_cells(met.where(turn == k), vectors, groups), percent, best=True)
-        nearest = near.groupBy("a").agg(F.max_by("b", F.struct("likeness", "b")).alias("b"))
-        links = stored(confirmed(nearest, sets, percent), "links")
+        links = links_among(near.groupBy("a").agg(F.max_by("b", F.struct("likeness", "b")).alias("b")))
         groups = components(joined(groups, links))
         found = links.count()
         most = max(most, found)
         if found * 10 <= most:
             break
     rest = tree_join(open_cells(met, vectors, groups), percent, best=False).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    groups = components(joined(groups, stored(confirmed(rest.distinct(), sets, percent), "links")))
+    return components(joined(groups, links_among(rest.distinct())))
 
+
+def linked_documents(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
+    """``doc_id, n_shingles, component_id`` of every document.
+
+    Two documents are linked if ``100 * shared >= percent * union`` holds for
+    their sets of ``words``-word shingles, A-Z in lower case; a text of fewer
+    words is one shingle as a whole.  The component is the least ``doc_id`` that
+    links lead to.  A document without words (or a NULL text) has no shingle and
+    no link.  Rows that repeat a ``doc_id`` are one document, and a row without
+    an id belongs to the component of the documents with the same words.
+    """
+    everything = stored(points(docs, words, percent), "points")
+    texts = everything.where("set_key IS NOT NULL AND doc_id IS NOT NULL")
+    chosen = stored(texts.groupBy("set_key").agg(F.min("doc_id").alias("doc_id")), "distinct-sets")
+    groups = link_all(docs, texts.join(chosen, ["set_key", "doc_id"], "left_semi"), words, percent)
     owner = chosen.join(groups, chosen.doc_id == groups.node, "left").select("set_key", F.coalesce("component", "doc_id").alias("component_id"))
     return everything.join(owner, "set_key", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))

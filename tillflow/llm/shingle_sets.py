@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,22 +20,6 @@ def shingle_set(hashes: WordHashes, text: bytes, words: int) -> np.ndarray:
     return np.unique(window_hashes(sequence, words))
 
 
-def full_sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
-    """``doc_id, shingles`` (whole sets) of the documents in ``wanted``."""
-
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
-        for batch in batches:
-            for start in range(0, len(batch), 256):
-                part = batch.slice(start, 256)
-                sets = [shingle_set(hashes, text.as_py() or b"", words).view(np.int64) for text in part.column(1)]
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sets, pa.list_(pa.int64()))], ["doc_id", "shingles"])
-
-    # The list grows with the corpus, so it is never sent to every executor.
-    chosen = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(wanted.hint("merge"), "doc_id", "left_semi")
-    return chosen.mapInArrow(build, "doc_id long, shingles array<long>")
-
-
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose sets share at least ``percent`` per cent of their union."""
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left"))
