@@ -8,7 +8,7 @@ by their min/max statistics.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,6 +39,20 @@ def in_range(column: str, date_from: dt.date | None = None, date_to: dt.date | N
     return cond
 
 
+def on_days(column: str, days: Iterable[dt.date]) -> Column:
+    """The timestamp column's calendar date is one of ``days``: one pushable range for each run of days."""
+    runs: list[list[dt.date]] = []
+    for day in sorted(set(days)):
+        if runs and runs[-1][1] + dt.timedelta(days=1) == day:
+            runs[-1][1] = day
+        else:
+            runs.append([day, day])
+    cond = F.lit(False)
+    for first, last in runs:
+        cond = cond | in_range(column, first, last)
+    return cond
+
+
 def in_date_range(column: str, date_from: dt.date | None = None, date_to: dt.date | None = None) -> Column:
     """``date_from <= column <= date_to`` on a date column; either bound may be absent."""
     cond = F.lit(True)

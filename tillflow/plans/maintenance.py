@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from tillflow.functions.payload import ntz_literal
 from tillflow.operators import cdc
 from tillflow.operators import writes as W
-from tillflow.plans import bronze, reports
+from tillflow.plans import bronze, reports, runs
 from tillflow.plans.runs import clustered
 from tillflow.sources import schemas
 from tillflow.sources.store import Commit, TableStore
@@ -37,17 +37,21 @@ def keyed_upsert(store: TableStore, name: str, source: DataFrame, keys: list[str
 
 def scoped_replace(store: TableStore, name: str, source: DataFrame, column: str, value: str) -> Commit:
     """Replace the rows of ``name`` where ``column`` equals ``value`` (a literal,
-    never pasted into SQL text) with the source rows in that scope."""
-    pred = F.col(column) == F.lit(value)
-    planned = W.replace_where(store.read(name), source, pred)
-    return store.write(name, planned.state, "replace_where", counts=lambda: W.finish_replace_counts(planned.counts()))
+    never pasted into SQL text) with the source rows in that scope.
+
+    A scope of one store rewrites only the folders of its bucket.
+    """
+    replaced = None
+    if column == "store_id":
+        replaced = runs.parts_of_stores(store, name, store.spark.createDataFrame([(value,)], "store_id string"))
+    planned = W.replace_where(runs.rows_to_replace(store, name, replaced), source, F.col(column) == F.lit(value))
+    planned.replaced = replaced
+    return runs.write_planned(store, name, planned, "replace_where")
 
 
 def org_replace(store: TableStore, name: str, source: DataFrame, stores_in_scope: DataFrame) -> Commit:
     """Replace the rows of all listed stores; the list is staged before writing."""
-    scope = store.stage(stores_in_scope.select("store_id").distinct(), "org-scope")
-    planned = W.replace_stores(store.read(name), source, scope)
-    return store.write(name, planned.state, "replace_stores", counts=lambda: W.finish_replace_counts(planned.counts()))
+    return runs.replace_stores(store, name, source, store.stage(stores_in_scope.select("store_id").distinct(), "org-scope"))
 
 
 def commit_counts(store: TableStore, commits: list[tuple[str, Commit]]) -> DataFrame:

@@ -25,6 +25,7 @@ those groups completely, then keep the groups whose result lies in the window.
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
@@ -38,7 +39,7 @@ from tillflow.operators.relational import null_safe_keys
 from tillflow.plans import bronze, gold, quality, reports, silver
 from tillflow.plans.models import DERIVED_TABLES, GOLD_TABLE, compute
 from tillflow.sources.raw import RawInputs
-from tillflow.sources.store import NULL_PART, PART_COLUMN, TableStore
+from tillflow.sources.store import PART_COLUMN, Commit, TableStore
 
 # Merge keys of the silver tables.
 MERGE_KEYS: dict[str, list[str]] = {
@@ -112,8 +113,9 @@ SORT_COLUMNS: dict[str, str] = {
 }
 
 
-# Column whose calendar month partitions each stored table.  A write that
-# touches a few months rewrites only those months' folders.
+# Column whose calendar month partitions each stored table, together with a
+# bucket of stores.  A write that touches a few months or stores rewrites only
+# their folders.
 PARTITION_COLUMNS: dict[str, str] = {
     "bronze_tickets": "process_date",
     "bronze_ticket_lines": "process_date",
@@ -131,15 +133,64 @@ PARTITION_COLUMNS: dict[str, str] = {
     GOLD_TABLE: "hour_close",
 }
 
-# A month that has collected more parts than this (small appends of new rows)
+# Buckets that the stores are dealt into, in each month.
+STORE_BUCKETS = 8
+
+# A folder that has collected more parts than this (small appends of new rows)
 # is rewritten as one part at the next write that touches the table.
-MAX_PARTS_PER_MONTH = 8
+MAX_PARTS = 8
+
+
+# What is noted of the newest event of each source row.
+VERSION_COLUMNS = [*bronze.EVENT_KEY, *cdc.LATEST_ORDER, "process_date"]
+# Notes of single runs are merged into one table when there are more parts than this.
+MAX_VERSION_PARTS = 64
 
 
 def month_of(column: str) -> Column:
     return F.date_format(F.col(column), "yyyy-MM")
 
 
+def store_bucket() -> Column:
+    return F.pmod(F.xxhash64("store_id"), F.lit(STORE_BUCKETS)).cast("string")
+
+
+def part_of(name: str) -> Column:
+    """The folder of a table's row: its month (``all`` for a table without a date) and its store's bucket."""
+    column = PARTITION_COLUMNS.get(name)
+    month = F.coalesce(month_of(column), F.lit("none")) if column else F.lit("all")
+    return F.concat_ws(".", month, store_bucket())
+
+
+def parts_of_stores(store: TableStore, name: str, stores: DataFrame) -> set[str] | None:
+    """Folders that can hold rows of the stores; None if the table isn't laid out in folders."""
+    if not store.is_partitioned(name):
+        return None
+    # One row per bucket.
+    buckets = {r.b for r in stores.select(store_bucket().alias("b")).distinct().collect()}
+    return {key for key in map(store.part_key, store.parts(name)) if key.rsplit(".", 1)[-1] in buckets}
+
+
+def rows_to_replace(store: TableStore, name: str, replaced: set[str] | None) -> DataFrame:
+    """The stored rows a write has to carry: all of them, or those of the replaced folders."""
+    return store.read(name) if replaced is None else store.read_parts(name, replaced)
+
+
+def write_planned(store: TableStore, name: str, planned: W.Planned, operation: str, **kwargs) -> Commit:
+    """Write a planned new state of a table with its layout, folders and counts."""
+    kwargs.setdefault("layout", _layout(name))
+    kwargs.setdefault("counts", lambda: W.finish_replace_counts(planned.counts()))
+    return store.write(name, planned.state, operation, partition_by=part_of(name), replaced=planned.replaced, **kwargs)
+
+
+def replace_stores(store: TableStore, name: str, fresh: DataFrame, stores: DataFrame) -> Commit:
+    """Replace all rows of the listed stores; only folders of their buckets are rewritten."""
+    replaced = parts_of_stores(store, name, stores)
+    planned = W.replace_stores(rows_to_replace(store, name, replaced), fresh, stores)
+    planned.replaced = replaced
+    return write_planned(store, name, planned, "replace_stores")
+
+
 def months_between(start: dt.date, end: dt.date) -> set[str]:
     """Month keys (``yyyy-MM``) of every date from ``start`` to ``end``."""
     out, y, m = set(), start.year, start.month
@@ -157,9 +208,9 @@ def _layout(name: str):
     def layout(df: DataFrame):
         if PART_COLUMN in df.columns:
             return clustered(df, PART_COLUMN, columns)
-        return df.sortWithinPartitions(*columns).write
+        return df.sortWithinPartitions(*columns).write if columns else df.write
 
-    return layout if columns else None
+    return layout
 
 
 class Pipeline:
@@ -176,58 +227,80 @@ class Pipeline:
         return self.store.read(name)
 
     # ---------------------------------------------------------------- partitions
-    def partitioned(self, name: str) -> bool:
-        """The stored table is month-partitioned, so partial rewrites are possible."""
-        return name in PARTITION_COLUMNS and self.store.is_partitioned(name)
-
-    def crowded_months(self, name: str) -> set[str]:
-        counts: dict[str, int] = {}
-        for part in self.store.parts(name):
-            key = self.store.part_key(part)
-            counts[key] = counts.get(key, 0) + 1
-        return {k for k, n in counts.items() if n > MAX_PARTS_PER_MONTH}
-
-    def months_holding(self, name: str, keys: DataFrame, key_columns: list[str]) -> set[str] | None:
-        """Months of the stored table holding a row whose key (null-safe) is in
-        ``keys``: the only months a keyed replace has to rewrite.  One scan of
+    def crowded_parts(self, name: str) -> set[str]:
+        """Folders that have collected too many parts."""
+        counts = Counter(map(self.store.part_key, self.store.parts(name)))
+        return {k for k, n in counts.items() if n > MAX_PARTS}
+
+    def parts_holding(self, name: str, keys: DataFrame, key_columns: list[str]) -> set[str] | None:
+        """Folders of the stored table holding a row whose key (null-safe) is in
+        ``keys``: the only ones a keyed replace has to rewrite.  One scan of
         the key and date columns against the keys.
         None when the table is not partitioned: everything is rewritten."""
-        if not self.partitioned(name):
+        if not self.store.is_partitioned(name):
             return None
         probe = keys.select(*[F.col(k).alias(f"__key_{i}") for i, k in enumerate(key_columns)]).distinct()
-        target = self.up(name)
+        target = self.up(name).withColumn(PART_COLUMN, part_of(name))
         cond = None
         for i, k in enumerate(key_columns):
             c = target[k].eqNullSafe(probe[f"__key_{i}"])
             cond = c if cond is None else cond & c
-        hit = target.join(probe, cond, "left_semi").select(month_of(PARTITION_COLUMNS[name]).alias("m"))
-        # One row per month: bounded by the calendar.
-        months = {r.m if r.m is not None else NULL_PART for r in hit.distinct().collect()}
-        return months | self.crowded_months(name)
+        hit = target.join(probe, cond, "left_semi").select(PART_COLUMN)
+        # One row per month and bucket.
+        return {r[0] for r in hit.distinct().collect()} | self.crowded_parts(name)
 
-    def months_in_window(self, name: str, window: "DateWindow") -> set[str] | None:
-        if not self.partitioned(name):
+    def parts_in_window(self, name: str, window: "DateWindow") -> set[str] | None:
+        if not self.store.is_partitioned(name):
             return None
-        return months_between(window.start, window.end) | self.crowded_months(name)
-
-    def target_for(self, name: str, replaced: set[str] | None) -> DataFrame:
-        """The stored rows a write has to carry: all of them, or the replaced months'."""
-        return self.up(name) if replaced is None else self.store.read_parts(name, replaced)
+        months = months_between(window.start, window.end)
+        inside = {k for k in map(self.store.part_key, self.store.parts(name)) if k.rsplit(".", 1)[0] in months}
+        return inside | self.crowded_parts(name)
 
     def write(self, name: str, planned: W.Planned, operation: str, **kwargs) -> None:
-        """Write a planned new state of ``name`` with its layout, partitioning and counts."""
-        column = PARTITION_COLUMNS.get(name)
-        kwargs.setdefault("layout", _layout(name))
-        kwargs.setdefault("counts", lambda: W.finish_replace_counts(planned.counts()))
+        write_planned(self.store, name, planned, operation, **kwargs)
+
+    # ---------------------------------------------------------------- newest versions
+    def versions(self, spec: bronze.BronzeSpec, events: DataFrame) -> DataFrame:
+        """Which event is the newest of every source row, live or deleted, without its payload.
+
+        What earlier runs have noted, and the events landed since.  The first
+        time, it comes from the keys and dates of the whole log.
+        """
+        name = f"{spec.table}_versions"
+        if not self.store.exists(name):
+            self._note_versions(name, cdc.latest(events.select(*VERSION_COLUMNS), bronze.EVENT_KEY))
+        landed = self.landed_since(events, self.store.watermark(name)).select(*VERSION_COLUMNS)
+        return self.store.read(name).unionByName(landed)
+
+    def _note_versions(self, name: str, newest: DataFrame, everything: bool = True) -> None:
+        """Store newest versions: all of them, or as an addition to what is there."""
         self.store.write(
             name,
-            planned.state,
-            operation,
-            partition_by=month_of(column) if column else None,
-            replaced=planned.replaced,
-            **kwargs,
+            newest,
+            "note_versions",
+            watermark_col="load_date",
+            partition_by=month_of("process_date"),
+            replaced=None if everything else set(),
         )
 
+    @staticmethod
+    def landed_since(events: DataFrame, mark: dt.datetime | None) -> DataFrame:
+        """Events landed at or after ``mark``; a log laid out by landing day is read from that day on."""
+        since = cdc.since(events, mark)
+        return since if mark is None else since.where(filters.in_range("process_date", mark.date()))
+
+    def newest_of(self, spec: bronze.BronzeSpec, events: DataFrame, changed: DataFrame) -> DataFrame:
+        """The newest version of each changed source row."""
+        known = cdc.history_of(self.versions(spec, events), changed, bronze.EVENT_KEY)
+        return self.store.stage(cdc.latest(known, bronze.EVENT_KEY), f"{spec.table}-newest")
+
+    @staticmethod
+    def on_landing_days(events: DataFrame, newest: DataFrame) -> DataFrame:
+        """Events of the days on which the newest versions landed: payloads of other days aren't read."""
+        # One row per day: bounded by the calendar.
+        days = [r.day for r in newest.select(F.to_date("process_date").alias("day")).distinct().collect()]
+        return events.where(filters.on_days("process_date", days))
+
     # ---------------------------------------------------------------- bronze
     def _write_bronze(self, spec: bronze.BronzeSpec, planned: W.Planned, op: str, advance: bool) -> None:
         self.write(spec.table, planned, op, watermark_col="load_date" if advance else None)
@@ -237,20 +310,16 @@ class Pipeline:
     ) -> W.Planned:
         """Remove the changed keys from the stored table, insert their survivors.
 
-        The changed keys are staged once (they feed two joins) and broadcast
-        after a size check, so neither the stored table nor the event history
-        is shuffled to find them; only the changed keys' events are shuffled
-        for the latest-version window, after a map-side top-1 per key.
-        Unstaged key sets (one landing day) are left to the planner's size
-        estimate.
+        ``events`` must hold the newest version of each changed key.  The keys
+        are staged once, as they feed two joins.
         """
         replaced = None
         if stage:
             changed = self.store.stage(changed, f"{spec.table}-keys")
             keys = changed.select(F.col("store_id"), F.col("record_key").alias(spec.key))
-            replaced = self.months_holding(spec.table, keys, spec.keys)
+            replaced = self.parts_holding(spec.table, keys, spec.keys)
         keys = changed.select(F.col("store_id"), F.col("record_key").alias(spec.key))
-        target = self.target_for(spec.table, replaced)
+        target = rows_to_replace(self.store, spec.table, replaced)
         tagged = target.join(keys.withColumn("__hit", F.lit(True)), spec.keys, "left")
         t_obs, s_obs = Observation(f"{spec.table}_removed"), Observation(f"{spec.table}_staged")
         tagged = tagged.observe(t_obs, F.count_if(F.col("__hit").isNotNull()).alias("removed"))
@@ -276,16 +345,33 @@ class Pipeline:
             if not self.store.exists(spec.table):
                 self._write_bronze(spec, self.load_everything(spec, events), "first_load", advance=True)
                 continue
-            changed = bronze.changed_event_keys(events, self.store.watermark(spec.table))
-            planned = self.apply_keys(spec, events, changed)
-            self._write_bronze(spec, planned, "apply_changes", advance=True)
+            self.apply_landed(spec, events)
+
+    def apply_landed(self, spec: bronze.BronzeSpec, events: DataFrame) -> None:
+        """Bring a bronze table up to date with the events landed at or after its watermark.
+
+        A source row changes only if its newest version is among them.  A late
+        event that an older landing has overtaken leaves the stored row as it is,
+        so no payload landed before the watermark is read.
+        """
+        mark = self.store.watermark(spec.table)
+        landed = self.landed_since(events, mark)
+        newest = self.newest_of(spec, events, cdc.changed_keys(landed, bronze.EVENT_KEY))
+        newest = newest if mark is None else newest.where(F.col("load_date") >= ntz_literal(mark))
+        planned = self.apply_keys(spec, landed, newest.select(*bronze.EVENT_KEY))
+        self._write_bronze(spec, planned, "apply_changes", advance=True)
+        name = f"{spec.table}_versions"
+        crowded = len(self.store.parts(name)) > MAX_VERSION_PARTS
+        noted = self.store.read(name).unionByName(newest) if crowded else newest
+        self._note_versions(name, cdc.latest(noted, bronze.EVENT_KEY), everything=crowded)
 
     def bronze_window(self, window: DateWindow) -> None:
         """Re-derive every key with an event processed in the window; the watermark stays."""
         for spec in bronze.POS_SPECS:
             events = cdc.route(self.raw.staging, spec.source)
             changed = cdc.changed_keys(events.where(window.contains("process_date")), bronze.EVENT_KEY)
-            planned = self.apply_keys(spec, events, changed)
+            newest = self.newest_of(spec, events, changed)
+            planned = self.apply_keys(spec, self.on_landing_days(events, newest), newest.select(*bronze.EVENT_KEY))
             self._write_bronze(spec, planned, "backfill", advance=False)
 
     def tenant_stores_overwrite(self) -> None:
@@ -307,13 +393,13 @@ class Pipeline:
             # Staged once: the fresh rows feed both the key probe and the insert.
             fresh = self.store.stage(fresh_rows(name, self.up, window), f"{name}-fresh")
             if name in WINDOW_REPLACED:
-                replaced = self.months_in_window(name, window)
-                target = self.target_for(name, replaced)
+                replaced = self.parts_in_window(name, window)
+                target = rows_to_replace(self.store, name, replaced)
                 planned = W.replace_where(target, fresh, window.scope(WINDOW_REPLACED[name]))
                 op = "replace_window"
             else:
-                replaced = self.months_holding(name, fresh, MERGE_KEYS[name])
-                target = self.target_for(name, replaced)
+                replaced = self.parts_holding(name, fresh, MERGE_KEYS[name])
+                target = rows_to_replace(self.store, name, replaced)
                 planned = W.replace_keys(target, fresh, MERGE_KEYS[name])
                 op = "upsert"
             planned.replaced = replaced
@@ -321,25 +407,23 @@ class Pipeline:
 
     # ---------------------------------------------------------------- tenants
     def reprocess_stores(self, stores: DataFrame) -> None:
-        """Rebuild the listed stores in every table from their full history."""
+        """Rebuild the listed stores in every table from their full history.
+
+        Only folders of the stores' buckets are read and rewritten."""
         stores = self.store.stage(stores.select("store_id").distinct(), "scope-stores")
-        ids = stores
-        staging = self.raw.staging.join(ids, "store_id", "left_semi")
+        staging = self.raw.staging.join(stores, "store_id", "left_semi")
         for spec in bronze.POS_SPECS:
-            fresh = bronze.bronze_table(staging, spec, self.strict)
-            planned = W.replace_stores(self.up(spec.table), fresh, stores)
-            self.write(spec.table, planned, "replace_stores", counts=lambda p=planned: W.finish_replace_counts(p.counts()))
+            replace_stores(self.store, spec.table, bronze.bronze_table(staging, spec, self.strict), stores)
         log = self.raw.stores.join(stores, F.col("id").cast("string") == stores["store_id"], "left_semi")
         planned = W.replace_stores(self.up("tenant_stores"), bronze.tenant_stores(log, self.raw.orgs), stores)
         self.store.write("tenant_stores", planned.state, "replace_stores",
                          counts=lambda p=planned: W.finish_replace_counts(p.counts()))
 
         def scoped(name: str) -> DataFrame:
-            return self.up(name).join(stores, "store_id", "left_semi")
+            return rows_to_replace(self.store, name, parts_of_stores(self.store, name, stores)).join(stores, "store_id", "left_semi")
 
         for name in DERIVED_TABLES:
-            planned = W.replace_stores(self.up(name), compute(name, scoped), stores)
-            self.write(name, planned, "replace_stores", counts=lambda p=planned: W.finish_replace_counts(p.counts()))
+            replace_stores(self.store, name, compute(name, scoped), stores)
 
 
 def _touched_groups(rows: DataFrame, keys: list[str], window: DateWindow) -> DataFrame:
@@ -499,9 +583,11 @@ def apply_cdc_increment(
     then advance the watermark (in the same commit as the new snapshot)."""
     p = Pipeline(store, RawInputs(staging, None, None), strict)
     events = cdc.route(staging, spec.source)
-    changed = bronze.changed_event_keys(events, store.watermark(spec.table))
-    planned = p.apply_keys(spec, events, changed)
-    p._write_bronze(spec, planned, "apply_changes", advance=True)
+    with store.transaction():
+        if store.exists(spec.table):
+            p.apply_landed(spec, events)
+        else:
+            p._write_bronze(spec, p.load_everything(spec, events), "first_load", advance=True)
     return store.read(spec.table)
 
 
