@@ -31,6 +31,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillflow.functions.payload import ntz_literal
 from tillflow.operators import cdc, filters
@@ -38,6 +39,7 @@ from tillflow.operators import writes as W
 from tillflow.operators.relational import null_safe_keys
 from tillflow.plans import bronze, gold, quality, reports, silver
 from tillflow.plans.models import DERIVED_TABLES, GOLD_TABLE, compute
+from tillflow.sources import schemas
 from tillflow.sources.raw import RawInputs
 from tillflow.sources.store import PART_COLUMN, Commit, TableStore
 
@@ -143,6 +145,7 @@ MAX_PARTS = 8
 
 # What is noted of the newest event of each source row.
 VERSION_COLUMNS = [*bronze.EVENT_KEY, *cdc.LATEST_ORDER, "process_date"]
+VERSION_SCHEMA = T.StructType([schemas.POS_STAGING[c] for c in VERSION_COLUMNS])
 # Notes of single runs are merged into one table when there are more parts than this.
 MAX_VERSION_PARTS = 64
 
@@ -270,7 +273,7 @@ class Pipeline:
         if not self.store.exists(name):
             self._note_versions(name, cdc.latest(events.select(*VERSION_COLUMNS), bronze.EVENT_KEY))
         landed = self.landed_since(events, self.store.watermark(name)).select(*VERSION_COLUMNS)
-        return self.store.read(name).unionByName(landed)
+        return self.store.read(name, VERSION_SCHEMA).unionByName(landed)
 
     def _note_versions(self, name: str, newest: DataFrame, everything: bool = True) -> None:
         """Store newest versions: all of them, or as an addition to what is there."""
@@ -362,7 +365,7 @@ class Pipeline:
         self._write_bronze(spec, planned, "apply_changes", advance=True)
         name = f"{spec.table}_versions"
         crowded = len(self.store.parts(name)) > MAX_VERSION_PARTS
-        noted = self.store.read(name).unionByName(newest) if crowded else newest
+        noted = self.store.read(name, VERSION_SCHEMA).unionByName(newest) if crowded else newest
         self._note_versions(name, cdc.latest(noted, bronze.EVENT_KEY), everything=crowded)
 
     def bronze_window(self, window: DateWindow) -> None:

@@ -11,6 +11,7 @@ import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillflow.sources import schemas
 
@@ -25,7 +26,16 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_pos_staging(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(schemas.POS_STAGING).parquet(path)
+    return spark.read.schema(schemas.POS_STAGING).parquet(path).select(*schemas.POS_STAGING.fieldNames())
+
+
+def write_pos_staging(events: DataFrame, path: str) -> None:
+    """Add events to a log laid out by source table and landing day.
+
+    Runs filter on both, so they read only the folders of the days they need.
+    """
+    folders = ["table_name", "process_date"]
+    events.hint("rebalance", *map(F.col, folders)).sortWithinPartitions(*folders, "store_id", "record_key").write.mode("append").partitionBy(*folders).parquet(path)
 
 
 def read_store_log(spark: SparkSession, path: str) -> DataFrame:
