@@ -362,14 +362,12 @@ def link_all(docs: DataFrame, texts: DataFrame, words: int, percent: int, groups
 
     # Each document is held against its most alike partner, under a part of the keys at a time,
     # until that links few more; most documents of a large group are in one component then.
-    turn, most = F.pmod(F.xxhash64("key"), F.lit(TURNS)), 0
+    turn, held = F.pmod(F.xxhash64("key"), F.lit(TURNS)), vectors.count()
     for k in range(TURNS):
         near = tree_join(open_cells(met.where(turn == k), vectors, groups), percent, best=True)
         links = links_among(near.groupBy("a").agg(F.max_by("b", F.struct("likeness", "b")).alias("b")))
         groups = components(joined(groups, links))
-        found = links.count()
-        most = max(most, found)
-        if found * 10 <= most:
+        if links.count() * 100 <= held:
             break
     rest = tree_join(open_cells(met, vectors, groups), percent, best=False).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     return components(joined(groups, links_among(rest.distinct())))
