@@ -165,9 +165,14 @@ def part_of(name: str) -> Column:
     return F.concat_ws(".", month, store_bucket())
 
 
+def in_folders(store: TableStore, name: str) -> bool:
+    """The stored table is laid out by month and bucket.  One in another layout is rewritten as a whole."""
+    return store.is_partitioned(name) and all("." in store.part_key(part) for part in store.parts(name))
+
+
 def parts_of_stores(store: TableStore, name: str, stores: DataFrame) -> set[str] | None:
     """Folders that can hold rows of the stores; None if the table isn't laid out in folders."""
-    if not store.is_partitioned(name):
+    if not in_folders(store, name):
         return None
     # One row per bucket.
     buckets = {r.b for r in stores.select(store_bucket().alias("b")).distinct().collect()}
@@ -183,7 +188,8 @@ def write_planned(store: TableStore, name: str, planned: W.Planned, operation: s
     """Write a planned new state of a table with its layout, folders and counts."""
     kwargs.setdefault("layout", _layout(name))
     kwargs.setdefault("counts", lambda: W.finish_replace_counts(planned.counts()))
-    return store.write(name, planned.state, operation, partition_by=part_of(name), replaced=planned.replaced, **kwargs)
+    folder = part_of(name) if name in schemas.TABLE_SCHEMAS else None
+    return store.write(name, planned.state, operation, partition_by=folder, replaced=planned.replaced, **kwargs)
 
 
 def replace_stores(store: TableStore, name: str, fresh: DataFrame, stores: DataFrame) -> Commit:
@@ -240,7 +246,7 @@ class Pipeline:
         ``keys``: the only ones a keyed replace has to rewrite.  One scan of
         the key and date columns against the keys.
         None when the table is not partitioned: everything is rewritten."""
-        if not self.store.is_partitioned(name):
+        if not in_folders(self.store, name):
             return None
         probe = keys.select(*[F.col(k).alias(f"__key_{i}") for i, k in enumerate(key_columns)]).distinct()
         target = self.up(name).withColumn(PART_COLUMN, part_of(name))
@@ -253,7 +259,7 @@ class Pipeline:
         return {r[0] for r in hit.distinct().collect()} | self.crowded_parts(name)
 
     def parts_in_window(self, name: str, window: "DateWindow") -> set[str] | None:
-        if not self.store.is_partitioned(name):
+        if not in_folders(self.store, name):
             return None
         months = months_between(window.start, window.end)
         inside = {k for k in map(self.store.part_key, self.store.parts(name)) if k.rsplit(".", 1)[0] in months}

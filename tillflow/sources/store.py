@@ -181,7 +181,7 @@ class TableStore:
         reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
         table = reader.parquet(*(c.parts or [c.path]))
         # Folders of a clustered table add their own column, which is no part of the table.
-        return table.select(*schema.fieldNames()) if schema is not None else table
+        return table.select(*schema.fieldNames()) if schema is not None else table.drop(PART_COLUMN)
 
     # ------------------------------------------------------------ partitions
     @staticmethod
