@@ -255,9 +255,10 @@ def test_a_rule_that_blames_many_good_documents_loses_its_weight(spark):
     assert [r.doc_id for r in found.where("kept").orderBy("doc_id").collect()] == list(range(400))
 
 
-def test_vector_search_equals_brute_force(spark):
+@pytest.mark.parametrize("coordinates", [3, 64, 100])
+def test_vector_search_equals_brute_force(spark, coordinates):
     rnd = np.random.default_rng(3)
-    vectors = rnd.normal(size=(400, 64))
+    vectors = rnd.normal(size=(400, coordinates))
     vectors[50:90] = vectors[50]
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(1000, None), (None, [1.0]), (1001, [])]
     frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")

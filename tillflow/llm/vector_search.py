@@ -2,134 +2,130 @@
 
 A vector's code has one bit per coordinate: its sign.  Codes are cut into
 segments, each with an index of its own.  A search looks up codes whose segment
-differs from the query's in 0 bits, then 1, then 2, and so on.  Once segment
-``s`` has been searched to radius ``r``, every code at a Hamming distance up to
-``segments * r + s`` has been met, so the search stops as soon as the k-th best
-distance found is no larger than that.
+differs from the query's in 0 bits, then 1, then 2, and so on.  Once all
+segments have been searched to radius ``r``, every code at a Hamming distance
+below ``segments * (r + 1)`` has been met, so a query is answered as soon as the
+k-th best distance found is below that.
+
+Each radius is one join of the open queries' segment values with the index, so
+a code travels only to queries that look up one of its segments.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import combinations
+import math
+from functools import reduce
+from operator import add, and_
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.llm.tables import bucket, stored
 
-BITS = 64
-SEGMENTS = 4
-SEGMENT_BITS = BITS // SEGMENTS
 NEIGHBOURS = 10
-# Distinct codes and distinct queries that one task holds, about.
-CODES_PER_TASK = 1 << 18
-QUERIES_PER_TASK = 1 << 12
+# A segment has about as many bits as it takes to number all vectors, so that
+# one of its values stands for a few codes; within these limits.
+SEGMENT_BITS = (4, 30)
 
 
-def codes(vectors: DataFrame) -> DataFrame:
+def codes(vectors: DataFrame, bits: int, segments: int) -> DataFrame:
     """``vec_id, code`` of every vector; those without an id or coordinates have none.
 
-    Coordinates past the 64th fold onto the first ones, so longer vectors set a
-    bit where an odd number of theirs are positive.
+    The code is an array of segments, with the signs of ``bits`` coordinates each.
+    NULL and NaN count as not positive, and so do coordinates that a shorter vector lacks.
     """
-    bits = F.transform(
-        "embedding", lambda x, i: F.when((x > 0) & ~F.isnan(x), F.call_function("shiftleft", F.lit(1).cast("long"), i % BITS)).otherwise(F.lit(0).cast("long"))
-    )
-    code = F.aggregate(bits, F.lit(0).cast("long"), lambda a, b: a.bitwiseXOR(b))
+
+    def segment(number: Column) -> Column:
+        part = F.slice("embedding", number * bits + 1, bits)
+        signs = F.transform(part, lambda x, i: F.when((x > 0) & ~F.isnan(x), F.call_function("shiftleft", F.lit(1).cast("long"), i)).otherwise(F.lit(0).cast("long")))
+        return F.aggregate(signs, F.lit(0).cast("long"), lambda a, b: a + b)
+
+    code = F.transform(F.sequence(F.lit(0), F.lit(segments - 1)), segment)
     return vectors.where("vec_id IS NOT NULL AND size(embedding) > 0").select("vec_id", code.alias("code"))
 
 
-def _masks(radius: int) -> np.ndarray:
-    return np.array([sum(1 << b for b in c) for c in combinations(range(SEGMENT_BITS), radius)], np.int64)
+def lookups(queries: DataFrame, bits: int, radius: int) -> DataFrame:
+    """``query, segment, value``: all segment values that differ from the query's in ``radius`` bits."""
+    probes = queries.select("query", F.posexplode("query").alias("segment", "value")).withColumn("flipped", F.lit(-1))
+    for _ in range(radius):
+        # Bits are flipped in ascending order, so every value comes up once.
+        later = F.when(F.col("flipped") < bits - 1, F.sequence(F.col("flipped") + 1, F.lit(bits - 1)))
+        probes = probes.select("query", "segment", "value", F.explode(later).alias("flipped")).withColumn(
+            "value", F.col("value").bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("flipped")))
+        )
+    return probes.drop("flipped")
+
+
+def first_met(queries: DataFrame, index: DataFrame, bits: int, segments: int, radius: int) -> DataFrame:
+    """``query, code, first, distance`` of the codes that a query meets at this radius and at none before.
+
+    A code that several segments lead to counts for the first of them, so each
+    pair comes up once in the whole search.
+    """
+    apart = [F.bit_count(F.col("query")[i].bitwiseXOR(F.col("code")[i])) for i in range(segments)]
+    new = [(d > radius) | ((d == radius) & (F.col("segment") <= i)) for i, d in enumerate(apart)]
+    met = lookups(queries, bits, radius).join(index, ["segment", "value"]).where(reduce(and_, new))
+    return met.select("query", "code", "first", reduce(add, apart).cast("int").alias("distance"))
 
 
-def nearest_codes(queries: np.ndarray, index: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Query number, position in the index and distance of the codes near each query.
+def nearest_codes(queries: DataFrame, index: DataFrame, bits: int, segments: int, k: int) -> DataFrame:
+    """``query, best``: the k nearest codes of each query (all, if fewer), by distance and then least id.
 
-    Gives at least all codes as near as the k-th nearest.
+    ``index`` has a row ``segment, value, code, first`` for every segment of every code.
     """
-    shifts = [np.uint64(s * SEGMENT_BITS) for s in range(SEGMENTS)]
-    low = np.uint64((1 << SEGMENT_BITS) - 1)
-    parts = [((index >> s) & low).astype(np.int64) for s in shifts]
-    orders = [np.argsort(p, kind="stable") for p in parts]
-    begins = [np.searchsorted(p[o], np.arange((1 << SEGMENT_BITS) + 1)) for p, o in zip(parts, orders, strict=True)]
-    for first in range(0, len(queries), 64):
-        active = np.arange(first, min(first + 64, len(queries)))
-        found = {q: (np.empty(0, np.int64), np.empty(0, np.uint8)) for q in active.tolist()}
-        for radius in range(SEGMENT_BITS + 1):
-            masks = _masks(radius)
-            for s in range(SEGMENTS):
-                still = []
-                for q in active.tolist():
-                    probes = int((queries[q] >> shifts[s]) & low) ^ masks
-                    start, stop = begins[s][probes], begins[s][probes + 1]
-                    start, length = start[stop > start], (stop - start)[stop > start]
-                    steps = np.arange(length.sum()) - np.repeat(np.cumsum(length) - length, length)
-                    at = orders[s][np.repeat(start, length) + steps]
-                    distance = np.bitwise_count(index[at] ^ queries[q])
-                    at = np.concatenate([found[q][0], at])
-                    at, once = np.unique(at, return_index=True)
-                    distance = np.concatenate([found[q][1], distance])[once]
-                    covered = SEGMENTS * radius + s
-                    enough = len(at) >= k and np.partition(distance, k - 1)[k - 1]
-                    if len(at) >= k:
-                        at, distance = at[distance <= enough], distance[distance <= enough]
-                    found[q] = (at, distance)
-                    if (len(at) >= k and enough <= covered) or covered >= BITS or len(at) == len(index):
-                        yield np.full(len(at), q), at, distance
-                    else:
-                        still.append(q)
-                active = np.array(still, np.int64)
-            if not len(active):
-                break
-        for q in active.tolist():
-            yield np.full(len(found[q][0]), q), *found[q]
+    state = queries.withColumn("best", F.array().cast("array<struct<distance:int,first:long,code:array<long>>>"))
+    answered = []
+    order = Window.partitionBy("query").orderBy("distance", "first")
+    for radius in range(bits + 1):
+        met = first_met(state.select("query"), index, bits, segments, radius)
+        nearest = met.withColumn("place", F.row_number().over(order)).where(F.col("place") <= k)
+        # At most k codes for each query.
+        new = nearest.groupBy("query").agg(F.collect_list(F.struct("distance", "first", "code")).alias("new"))
+        best = F.slice(F.array_sort(F.concat("best", F.coalesce("new", F.array()))), 1, k)
+        state = stored(state.join(new, "query", "left").select("query", best.alias("best")), f"nearest-{radius}")
+        sure = (F.size("best") == k) & (F.element_at("best", -1)["distance"] < segments * (radius + 1))
+        done = F.lit(True) if radius == bits else F.coalesce(sure, F.lit(False))
+        answered.append(state.where(done))
+        state = state.where(~done)
+        if state.isEmpty():
+            break
+    return reduce(DataFrame.unionByName, answered)
 
 
 def top_k(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
     """``query_id, rank, vec_id, distance``: the k nearest others of each query.
 
-    Both tables have ``vec_id`` and ``embedding``.  Ties go to the smaller id.
-    Vectors with equal codes are searched once: of each code only the k + 1
-    smallest ids can be among the answers (one of them may be the query).
+    Both tables have ``vec_id`` and ``embedding``, with any number of
+    coordinates.  Ties go to the smaller id.  Vectors with equal codes are
+    searched once: of each code only the k + 1 smallest ids can be among the
+    answers (one of them may be the query).
     """
-    coded = stored(codes(vectors).distinct(), "codes")
-    asked = stored(codes(queries).distinct(), "queries")
+    sizes = vectors.select("embedding").unionByName(queries.select("embedding"))
+    size = sizes.agg(F.count(F.lit(1)).alias("rows"), F.max(F.size("embedding")).alias("coordinates")).first()
+    coordinates = max(1, size.coordinates or 0)
+    least, most = SEGMENT_BITS
+    bits = min(coordinates, most, max(least, round(math.log2(size.rows + 1))))
+    segments = -(-coordinates // bits)
+
+    coded = stored(codes(vectors, bits, segments).distinct(), "codes")
+    asked = stored(codes(queries, bits, segments).distinct(), "queries")
     place = F.row_number().over(Window.partitionBy("code", "salt").orderBy("vec_id"))
-    least = F.row_number().over(Window.partitionBy("code").orderBy("vec_id"))
     # Salted first, so that one very common code spreads over several tasks.
     ids = (
         coded.withColumn("salt", bucket("vec_id", 64))
         .withColumn("place", place)
         .where(F.col("place") <= k + 1)
-        .withColumn("place", least)
+        .withColumn("place", F.row_number().over(Window.partitionBy("code").orderBy("vec_id")))
         .where(F.col("place") <= k + 1)
-        .select("code", "vec_id")
+        .select("code", "vec_id", "place")
     )
     ids = stored(ids, "ids-of-codes")
-    distinct_codes, distinct_queries = ids.select("code").distinct(), asked.select("code").distinct()
-    code_blocks = -(-max(1, distinct_codes.count()) // CODES_PER_TASK)
-    query_blocks = -(-max(1, distinct_queries.count()) // QUERIES_PER_TASK)
-
-    # Every block of queries meets every block of codes.
-    left = distinct_codes.withColumn("block", bucket("code", code_blocks)).withColumn(
-        "part", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1)))
-    )
-    right = distinct_queries.withColumn("part", bucket("code", query_blocks)).withColumn(
-        "block", F.explode(F.sequence(F.lit(0), F.lit(code_blocks - 1)))
-    )
-
-    def search(index: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
-        known, targets = (np.sort(t["code"].to_numpy(np.int64)) for t in (index, wanted))
-        found = list(nearest_codes(targets.view(np.uint64), known.view(np.uint64), k + 1)) if len(known) and len(targets) else []
-        q, at, distance = (np.concatenate(x) for x in zip(*found, strict=True)) if found else (np.empty(0, np.int64),) * 3
-        return pd.DataFrame({"query": targets[q], "code": known[at], "distance": distance.astype(np.int32)})
+    firsts = ids.where("place = 1").select("code", F.col("vec_id").cast("long").alias("first"))
+    index = stored(firsts.select("code", "first", F.posexplode("code").alias("segment", "value")), "segment-index")
 
-    near = left.groupBy("block", "part").cogroup(right.groupBy("block", "part")).applyInPandas(search, "query long, code long, distance int")
-    answers = near.join(ids, "code").select("query", "vec_id", "distance")
+    near = nearest_codes(asked.select(F.col("code").alias("query")).distinct(), index, bits, segments, k + 1)
+    found = near.select("query", F.explode("best").alias("near")).select("query", "near.code", "near.distance")
+    answers = found.join(ids, "code").select("query", "vec_id", "distance")
     best = Window.partitionBy("query").orderBy("distance", "vec_id")
     answers = answers.withColumn("place", F.row_number().over(best)).where(F.col("place") <= k + 1)
     ranked = Window.partitionBy("query_id").orderBy("distance", "vec_id")
