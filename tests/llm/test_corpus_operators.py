@@ -255,8 +255,10 @@ def test_a_rule_that_blames_many_good_documents_loses_its_weight(spark):
     assert [r.doc_id for r in found.where("kept").orderBy("doc_id").collect()] == list(range(400))
 
 
-@pytest.mark.parametrize("coordinates", [3, 64, 100])
-def test_vector_search_equals_brute_force(spark, coordinates):
+@pytest.mark.parametrize(("coordinates", "rows_per_task"), [(3, 1 << 17), (100, 60)])
+def test_vector_search_equals_brute_force(spark, monkeypatch, coordinates, rows_per_task):
+    # Few rows per task make many blocks, and the forty copies in one place split theirs.
+    monkeypatch.setattr(vector_search, "ROWS_PER_TASK", rows_per_task)
     rnd = np.random.default_rng(3)
     vectors = rnd.normal(size=(400, coordinates))
     vectors[50:90] = vectors[50]
