@@ -90,3 +90,38 @@ def test_an_extreme_hour_is_flagged_against_six_other_weeks(spark):
     report = spark.createDataFrame(rows, "store_id string, hour_close timestamp_ntz, ticket_count long, gross_sales double")
     flagged = reports.hourly_sales_anomalies(report).where("is_anomaly").select(F.col("gross_sales").cast("double")).collect()
     assert [r[0] for r in flagged] == [100_000.0]
+
+
+def test_clean_up_merges_files_and_removes_only_what_nothing_uses(spark, store):
+    log = Log()
+    log.add("posper_ticket", "a", {"id": "a", "total_price": 1}).add("posper_ticket", "b", {"id": "b", "total_price": 2})
+    first = runs.apply_cdc_increment(store, log.frame(spark))
+    assert first.count() == 2
+    # Another job's staged data in the same store.
+    foreign = TableStore(spark, store.root).stage(spark.range(3), "other-rows")
+    log.add("posper_ticket", "c", {"id": "c", "total_price": 3}).add("posper_ticket", "a", None, op="d", deleted=True)
+    runs.apply_cdc_increment(store, log.frame(spark))
+    name = bronze.TICKETS.table
+    addition = store.read(name).withColumn("ticket_id", F.lit("d"))
+    store.write(name, addition.limit(1), "add", partition_by=runs.part_of(name), replaced=set())
+    before = sorted(map(str, store.read(name).collect()))
+    mark, writes = store.watermark(name), store.commits().count()
+    assert store.scattered_parts(name)
+
+    done = {r.table_name: r for r in maintenance.clean_up(store).collect()}
+    again = {r.table_name: r.rows for r in maintenance.clean_up(store).collect()}
+    assert len(done) == 16 and again == {table: r.rows for table, r in done.items()}
+    assert done[name].rows == len(before) == 3 and done[name].removed_files > 0
+    fresh = TableStore(spark, store.root)
+    assert sorted(map(str, fresh.read(name).collect())) == before and not fresh.scattered_parts(name)
+    assert fresh.watermark(name) == mark and fresh.commits().count() == writes + 1
+    assert foreign.count() == 3
+    root = store.root.removeprefix("file:")
+    kept = {part.removeprefix("file:") for part in fresh.parts(name)}
+    found = {os.path.join(where, d) for where, dirs, _ in os.walk(f"{root}/tables/{name}") for d in dirs if "=" in d}
+    assert found == kept
+
+
+def test_clean_up_waits_for_the_end_of_a_transaction(store):
+    with pytest.raises(RuntimeError, match="transaction"), store.transaction():
+        store.remove_superseded()

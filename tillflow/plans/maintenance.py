@@ -4,6 +4,7 @@ layout and schema rewrites, watermark reports and drift checks."""
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -92,6 +93,34 @@ def sync_schema(store: TableStore, name: str, stored_schema: T.StructType) -> Da
     return store.read(name)
 
 
+def clean_up(store: TableStore) -> DataFrame:
+    """Merge scattered files, then remove staged data and table versions that nothing uses.
+
+    Call it at the end of a run, on the store object that the run wrote
+    through: it removes only what that object wrote.  Rows, column types,
+    watermarks and the record of past writes stay.  A merge is committed before
+    anything is removed, so every table can be read if the job stops midway.
+
+    Returns ``table_name, rows, removed_files`` for every table of the
+    pipeline, with the rows counted afresh.
+    """
+    for name in schemas.TABLE_SCHEMAS:
+        scattered = store.scattered_parts(name)
+        if scattered:
+            planned = W.overwrite(store.read_parts(name, scattered))
+            planned.replaced = scattered
+            runs.write_planned(store, name, planned, "merge_files")
+    removed = store.remove_superseded()
+    after = TableStore(store.spark, store.root)
+    counts = [
+        after.read(name).agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(name).alias("table_name"), "rows", F.lit(removed.get(name, 0)).cast("bigint").alias("removed_files")
+        )
+        for name in schemas.TABLE_SCHEMAS
+    ]
+    return reduce(DataFrame.unionByName, counts)
+
+
 # ------------------------------------------------------------------ watermarks
 
 

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections import Counter
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -86,6 +87,8 @@ class TableStore:
         self._latest: dict[str, Commit] | None = {} if new else None
         self._seq = 0
         self._pending: list[Commit] | None = None
+        # Folders that this object has written, with the table each was for.
+        self._made: dict[str, str] = {}
 
     # ------------------------------------------------------------ control table
     @property
@@ -227,6 +230,7 @@ class TableStore:
         computation.
         """
         path = self.staging_path(label)
+        self._made[path] = label.rsplit("-", 1)[0]
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
@@ -262,6 +266,7 @@ class TableStore:
         schema = schema or schemas.TABLE_SCHEMAS.get(name)
         seq = self._next_seq()
         path = self.snapshot_path(name, seq)
+        self._made[path] = name
         out = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]) if schema else df
         metrics = [F.count(F.lit(1)).alias("rows")]
         if watermark_col:
@@ -311,3 +316,38 @@ class TableStore:
         self._append(commit)
         return commit
 
+
+    # ------------------------------------------------------------ clean-up
+    def scattered_parts(self, name: str) -> set[str]:
+        """Partition values whose rows lie in more than one folder, after small additions."""
+        counts = Counter(map(self.part_key, self.parts(name)))
+        return {key for key, n in counts.items() if n > 1}
+
+    def remove_superseded(self) -> dict[str, int]:
+        """Remove staged data and old versions that this object wrote and no table uses now.
+
+        Gives the number of files removed per table.  Only folders written
+        through this object are looked at, so other jobs' staged data and older
+        versions stay.  The control table keeps its rows.  Frames read earlier
+        from staged or replaced data can't be used afterwards.
+        """
+        if self._pending is not None:
+            raise RuntimeError("superseded data can only be removed after the transaction has ended")
+        self._latest = None
+        used = {p for c in self._load().values() for p in ([c.path] if c.parts is None else c.parts)}
+        jvm = self.spark._jvm
+        removed: Counter[str] = Counter()
+        for path, name in list(self._made.items()):
+            folder = jvm.org.apache.hadoop.fs.Path(path)
+            files = folder.getFileSystem(self.spark._jsc.hadoopConfiguration())
+            if path in used or not files.exists(folder):
+                continue
+            parts = {f"{path}/{status.getPath().getName()}": status.getPath() for status in files.listStatus(folder)}
+            kept = used & parts.keys()
+            gone = [p for key, p in parts.items() if key not in kept and PART_COLUMN in key] if kept else [folder]
+            for each in gone:
+                removed[name] += files.getContentSummary(each).getFileCount()
+                files.delete(each, True)
+            if not kept:
+                del self._made[path]
+        return dict(removed)
