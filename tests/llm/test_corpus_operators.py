@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -255,6 +257,32 @@ def test_a_rule_that_blames_many_good_documents_loses_its_weight(spark):
     assert [r.doc_id for r in found.where("kept").orderBy("doc_id").collect()] == list(range(400))
 
 
+def test_clean_texts_that_end_in_a_table_are_kept(spark):
+    # Made-up texts: plain ones, two kinds of faulty ones, and plain ones with a small table drawn with bars.
+    def table(i: int) -> str:
+        return "\n".join(f"| {_prose(50 * i + k, 1)} | {(i * 7 + k) % 99} |" for k in range(6))
+
+    plain = {i: _prose(i, 80) for i in range(300)}
+    marked = {i: _prose(i, 80).replace(" ", "$$ ") for i in range(300, 315)}
+    shouted = {i: _prose(i, 80).upper().replace(" ", "!! ") for i in range(315, 330)}
+    tables = {i: _prose(i, 80) + "\n" + table(i) for i in range(330, 430)}
+    texts = {**plain, **marked, **shouted, **tables}
+    found = _by_id(quality_rules.judged(spark.createDataFrame([*texts.items()], "doc_id long, text string")), "kept")
+    assert {i for i, (kept,) in found.items() if kept} == plain.keys() | tables.keys()
+
+
+def test_rule_counts_equal_brute_force(docs):
+    found = _by_id(quality_rules.judged(docs), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    for i, text in _texts().items():
+        words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
+        lines = [line for line in (text or "").split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+        windows = [tuple(words[k : k + 8]) for k in range(len(words) - 7)]
+        often = Counter(windows)
+        covered = {k + j for k, window in enumerate(windows) if often[window] > 1 for j in range(8)}
+        symbols = sum((text or "").count(c) for c in "#*$%&|<>")
+        assert found[i] == (len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(covered))
+
+
 @pytest.mark.parametrize(("coordinates", "rows_per_task"), [(3, 1 << 17), (100, 60)])
 def test_vector_search_equals_brute_force(spark, monkeypatch, coordinates, rows_per_task):
     # Few rows per task make many blocks, and the forty copies in one place split theirs.

@@ -77,7 +77,8 @@ def rules() -> dict[str, Column]:
 
     Most rules know one fault and are silent without it.  Several rules look at
     the same fault from different sides, so a real fault shows in their
-    agreement, and a harmless mark only in a single vote.
+    agreement, and a harmless mark only in a single vote: the bars of a table add
+    up to many symbols, but most words stay free of them.
     """
 
     def vote(bad: str, good: str = "false") -> Column:
@@ -90,7 +91,7 @@ def rules() -> dict[str, Column]:
         "line_copies": vote("10 * n_dup_lines > 3 * n_lines"),
         "copied_text": vote("8 * n_copied_chars > word_chars"),
         "symbols": vote("10 * n_symbols > n_words"),
-        "symbol_words": vote("10 * n_symbol_words > n_words"),
+        "symbol_words": vote("3 * n_symbol_words > n_words"),
         "letters": vote("8 * n_letters < 7 * word_chars"),
         "capitals": vote("2 * n_capitals > word_chars"),
         "calls": vote("10 * n_calls > n_words"),
