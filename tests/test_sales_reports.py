@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from tests.helpers import BASE, Log, ms, raw_inputs
 from tillflow.plans import intake, runs, sales_reports
 
@@ -63,6 +65,13 @@ def test_untypable_events_are_set_aside_and_the_rest_is_loaded(spark, store):
     assert [(r.ticketline_id, r.unit_price) for r in lines] == [("1", Decimal(5))]
 
 
+def test_a_payload_is_parsed_once_to_judge_it(spark):
+    log = Log().add("posper_ticketline", "1", line("1", "n/a"))
+    bad = intake.with_reasons(log.frame(spark)).where(F.size("reasons") > 0).select("record_key")
+    plan = bad._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.lower().count("parsejson") + plan.lower().count("parse_json") == 1
+
+
 def test_listed_stores_are_rebuilt_and_others_left_alone(spark, store):
     log = Log()
     for s in ("1", "2", "3"):
