@@ -78,6 +78,16 @@ def test_overlap_join_settles_a_large_group_and_a_shared_template(spark, monkeyp
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == _components(texts, 5, 80)
 
 
+def test_pairs_of_a_large_group_come_in_blocks(monkeypatch):
+    monkeypatch.setattr(overlap_join, "OPENED", 10)
+    n = 500
+    tree = overlap_join.CountTree(np.full((n, 8), 5, np.uint8), np.full(n, 40), np.arange(n))
+    blocks = [(a, b) for a, b, _ in tree.pairs(80)]
+    assert max(len(a) for a, _ in blocks) <= 10 * overlap_join.FANOUT**2
+    found = Counter((min(p), max(p)) for a, b in blocks for p in zip(a.tolist(), b.tolist(), strict=True))
+    assert found == Counter(itertools.combinations(range(n), 2))
+
+
 def test_overlap_join_of_empty_tables(spark):
     assert overlap_join.linked_documents(_frame(spark, {1: "x"}).where("false")).count() == 0
     assert [r.component_id for r in overlap_join.linked_documents(_frame(spark, {7: None})).collect()] == [7]

@@ -53,6 +53,8 @@ TURNS = 8
 FINE_LOAD, COARSE_LOAD = 2, 16
 # Counts compared at a time.
 COMPARED = 1 << 23
+# Pairs of tree nodes opened at a time.
+OPENED = 4096
 
 
 def size_class(size: int) -> int:
@@ -123,16 +125,23 @@ class CountTree:
             self.low.append(np.minimum.reduceat(self.low[-1], cuts))
             self.high.append(np.maximum.reduceat(self.high[-1], cuts))
 
-    def pairs(self, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Documents ``a, b`` of different owners that may be similar, and how much they can share."""
+    def pairs(self, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Blocks of documents ``a, b`` of different owners that may be similar, and how much they can share.
+
+        The tree is searched depth first, so memory doesn't grow with the number of pairs.
+        """
         level = len(self.top) - 1
-        a, b = np.triu_indices(len(self.top[level]))
-        while True:
-            a, b, shared = self._possible(level, a, b, percent)
+        a, b, shared = self._possible(level, *np.triu_indices(len(self.top[level])), percent)
+        waiting = [(level, a, b, shared)]
+        while waiting:
+            level, a, b, shared = waiting.pop()
             if not level:
-                return a, b, shared
-            level -= 1
-            a, b = self._children(level, a, b)
+                yield a, b, shared
+                continue
+            if len(a) > OPENED:
+                waiting.append((level, a[OPENED:], b[OPENED:], shared[OPENED:]))
+            below = self._children(level - 1, a[:OPENED], b[:OPENED])
+            waiting.append((level - 1, *self._possible(level - 1, *below, percent)))
 
     def _possible(self, level: int, a: np.ndarray, b: np.ndarray, percent: int) -> tuple[np.ndarray, ...]:
         low, high, least, top = self.low[level], self.high[level], self.least[level], self.top[level]
@@ -156,18 +165,18 @@ class CountTree:
         return below_a[real], below_b[real]
 
 
-def tree_pairs(rows: pa.Table, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Rows ``a, b`` of one key that may be similar and lie in different components, and how much they can share."""
+def tree_pairs(rows: pa.Table, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Blocks of rows ``a, b`` of one key that may be similar and lie in different components, and how much they can share."""
     vectors = [np.frombuffer(v, np.uint8) for v in rows["counts"].to_pylist()]
     groups = min(map(len, vectors))
     counts = np.stack([v if len(v) == groups else folded(v, groups) for v in vectors])
     owners, slices, sizes = (rows[c].to_numpy() for c in ("component", "slice", "size"))
     order = tile_order(counts, sizes)
-    a, b, shared = CountTree(counts[order], sizes[order], owners[order]).pairs(percent)
-    a, b = order[a], order[b]
-    # A cell of two slices joins one with the other; pairs within a slice have a cell of their own.
-    across = (slices[a] != slices[b]) | (slices.min() == slices.max())
-    return a[across], b[across], shared[across]
+    for a, b, shared in CountTree(counts[order], sizes[order], owners[order]).pairs(percent):
+        a, b = order[a], order[b]
+        # A cell of two slices joins one with the other; pairs within a slice have a cell of their own.
+        across = (slices[a] != slices[b]) | (slices.min() == slices.max())
+        yield a[across], b[across], shared[across]
 
 
 def few_pairs(rows: pa.Table, runs: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -194,7 +203,11 @@ def few_pairs(rows: pa.Table, runs: np.ndarray, percent: int) -> tuple[np.ndarra
 
 def most_alike(a: np.ndarray, b: np.ndarray, likeness: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each id on either side, the pair with its most alike partner."""
-    one, other, likeness = np.r_[a, b], np.r_[b, a], np.r_[likeness, likeness]
+    return best_partner(np.r_[a, b], np.r_[b, a], np.r_[likeness, likeness])
+
+
+def best_partner(one: np.ndarray, other: np.ndarray, likeness: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each id in ``one``, the pair with its most alike partner."""
     order = np.lexsort((other, -likeness, one))
     one, other, likeness = one[order], other[order], likeness[order]
     first = np.flatnonzero(np.r_[True, one[1:] != one[:-1]][: len(one)])
@@ -324,24 +337,33 @@ def tree_join(cells: DataFrame, percent: int, best: bool) -> DataFrame:
     With ``best``, of each document only the pair with its most alike partner.
     """
 
+    def batch(pairs: tuple[np.ndarray, ...]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(list(map(pa.array, pairs)), ["a", "b", "likeness"])
+
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, starts in whole_keys(batches, ["key", "i", "j"]):
             sizes, ids = rows["size"].to_numpy(), rows["doc_id"].to_numpy()
             lengths = np.diff(np.r_[starts, len(rows)])
+
+            def pairs(at: np.ndarray, found: tuple[np.ndarray, ...]) -> tuple[np.ndarray, ...]:
+                a, b, shared = at[found[0]], at[found[1]], found[2]
+                a, b, likeness = ids[a], ids[b], shared / (sizes[a] + sizes[b])
+                return most_alike(a, b, likeness) if best else (a, b, likeness)
+
             few = np.flatnonzero(np.repeat(lengths <= FANOUT, lengths))
-            found = []
             if len(few):
-                a, b, shared = few_pairs(rows.take(few), np.repeat(np.arange(len(starts)), lengths)[few], percent)
-                found.append((few[a], few[b], shared))
+                runs = np.repeat(np.arange(len(starts)), lengths)[few]
+                yield batch(pairs(few, few_pairs(rows.take(few), runs, percent)))
             for start, length in zip(starts[lengths > FANOUT].tolist(), lengths[lengths > FANOUT].tolist(), strict=True):
-                a, b, shared = tree_pairs(rows.slice(start, length), percent)
-                found.append((start + a, start + b, shared))
-            for a, b, shared in found:
-                likeness = shared / (sizes[a] + sizes[b])
-                a, b = ids[a], ids[b]
-                if best:
-                    a, b, likeness = most_alike(a, b, likeness)
-                yield pa.RecordBatch.from_arrays(list(map(pa.array, (a, b, likeness))), ["a", "b", "likeness"])
+                at, chosen = np.arange(start, start + length), None
+                for found in tree_pairs(rows.slice(start, length), percent):
+                    block = pairs(at, found)
+                    if not best:
+                        yield batch(block)
+                    else:
+                        chosen = block if chosen is None else best_partner(*map(np.concatenate, zip(chosen, block, strict=True)))
+                if chosen is not None:
+                    yield batch(chosen)
 
     return cells.mapInArrow(join, "a long, b long, likeness double")
 
