@@ -10,6 +10,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tillflow.llm import collocations, hard_negatives, overlap_join
 
@@ -78,6 +79,26 @@ def test_overlap_join_settles_a_large_group_and_a_shared_template(spark, monkeyp
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == _components(texts, 5, 80)
 
 
+def test_near_misses_that_share_many_keys_are_listed_once(spark):
+    rnd = random.Random(5)
+    template = [f"field{i}" for i in range(160)]
+    texts = {i: _edited(template, rnd, 2) for i in range(60)}
+    points = overlap_join.points(_frame(spark, texts), 5, 80)
+    met = overlap_join.meetings(points)
+    # Keys under which many documents meet, and no others.
+    crowded = met.groupBy("key").count().where(F.col("count") > overlap_join.FANOUT).select("key")
+    vectors = points.select("doc_id", F.col("n_shingles").alias("size"), "fine", "coarse")
+    groups = spark.createDataFrame([], "node long, component long")
+    cells = overlap_join.open_cells(met.join(crowded, "key", "left_semi"), vectors, groups, once=True)
+    pairs = [tuple(sorted((r.a, r.b))) for r in overlap_join.tree_join(cells, 80, best=False).collect()]
+    sets = {i: _shingles(t, 5) for i, t in texts.items()}
+    alike = {(a, b) for a, b in itertools.combinations(texts, 2) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])}
+    keys = {r.doc_id: set(r["keys"]) for r in points.collect()}
+    many = {r.key for r in crowded.collect()}
+    assert len(pairs) == len(set(pairs))
+    assert {p for p in alike if keys[p[0]] & keys[p[1]] & many} <= set(pairs) and len(alike & set(pairs)) > 100
+
+
 def test_pairs_of_a_large_group_come_in_blocks(monkeypatch):
     monkeypatch.setattr(overlap_join, "OPENED", 10)
     n = 500

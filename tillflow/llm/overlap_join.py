@@ -23,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -165,8 +166,33 @@ class CountTree:
         return below_a[real], below_b[real]
 
 
+def met_before(earlier: pa.ChunkedArray) -> np.ndarray:
+    """For each row its earlier keys as bits, without those that no other row has."""
+    lengths = pc.fill_null(pc.list_value_length(earlier), 0).to_numpy()
+    row = np.repeat(np.arange(len(earlier)), lengths)
+    _, key, times = np.unique(pc.list_flatten(earlier).to_numpy(), return_inverse=True, return_counts=True)
+    place = np.cumsum(times > 1) - 1
+    bits = np.zeros((len(earlier), np.count_nonzero(times > 1) // 8 + 1), np.uint8)
+    row, key = row[times[key] > 1], place[key[times[key] > 1]]
+    np.bitwise_or.at(bits, (row, key >> 3), np.uint8(1) << (key & 7).astype(np.uint8))
+    return bits
+
+
+def first_meeting(bits: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Which pairs of rows have no earlier key in common."""
+    first = np.empty(len(a), bool)
+    step = max(1, COMPARED // bits.shape[1])
+    for i in range(0, len(a), step):
+        first[i : i + step] = ~(bits[a[i : i + step]] & bits[b[i : i + step]]).any(axis=1)
+    return first
+
+
 def tree_pairs(rows: pa.Table, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Blocks of rows ``a, b`` of one key that may be similar and lie in different components, and how much they can share."""
+    """Blocks of rows ``a, b`` of one key that may be similar and lie in different components, and how much they can share.
+
+    If the rows tell their earlier keys, a pair that meets under one of those too is left to it.
+    """
+    bits = met_before(rows["earlier"]) if "earlier" in rows.column_names else None
     vectors = [np.frombuffer(v, np.uint8) for v in rows["counts"].to_pylist()]
     groups = min(map(len, vectors))
     counts = np.stack([v if len(v) == groups else folded(v, groups) for v in vectors])
@@ -176,7 +202,11 @@ def tree_pairs(rows: pa.Table, percent: int) -> Iterator[tuple[np.ndarray, np.nd
         a, b = order[a], order[b]
         # A cell of two slices joins one with the other; pairs within a slice have a cell of their own.
         across = (slices[a] != slices[b]) | (slices.min() == slices.max())
-        yield a[across], b[across], shared[across]
+        a, b, shared = a[across], b[across], shared[across]
+        if bits is not None:
+            first = first_meeting(bits, a, b)
+            a, b, shared = a[first], b[first], shared[first]
+        yield a, b, shared
 
 
 def few_pairs(rows: pa.Table, runs: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -311,8 +341,12 @@ def sets_of(docs: DataFrame, pairs: DataFrame, words: int) -> DataFrame:
     return texts.mapInArrow(build, "doc_id long, shingles array<long>")
 
 
-def open_cells(met: DataFrame, vectors: DataFrame, groups: DataFrame) -> DataFrame:
-    """The documents of each key that joins different components, with their counts, dealt out and sorted by key."""
+def open_cells(met: DataFrame, vectors: DataFrame, groups: DataFrame, once: bool = False) -> DataFrame:
+    """The documents of each key that joins different components, with their counts, dealt out and sorted by key.
+
+    With ``once``, documents of a crowded key also tell under which lesser crowded keys they
+    meet others: near misses share many keys, and need a look under the first one only.
+    """
     of = groups.select(F.col("node").alias("doc_id"), "component")
     owned = stored(met.join(of, "doc_id", "left").select("key", "doc_id", F.coalesce("component", "doc_id").alias("component")), "owned-keys")
     # Keys whose documents are all linked already have nothing left to join.
@@ -327,7 +361,14 @@ def open_cells(met: DataFrame, vectors: DataFrame, groups: DataFrame) -> DataFra
     cells = sliced.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1))).select(
         "key", F.least("slice", "other").alias("i"), F.greatest("slice", "other").alias("j"), "slice", "doc_id", "component", "crowded"
     )
+    if once:
+        # A document has a bounded number of keys.
+        under = sliced.where("crowded").groupBy("doc_id").agg(F.collect_set("key").alias("under"))
+        vectors = vectors.join(under, "doc_id", "left")
     counted = cells.join(vectors, "doc_id").withColumn("counts", F.when(F.col("crowded"), F.col("fine")).otherwise(F.col("coarse")))
+    if once:
+        earlier = F.when(F.col("crowded"), F.filter("under", lambda key: key < F.col("key")))
+        counted = counted.withColumn("earlier", earlier).drop("under")
     return counted.drop("fine", "coarse", "crowded").repartition("key", "i", "j").sortWithinPartitions("key", "i", "j")
 
 
@@ -391,7 +432,7 @@ def link_all(docs: DataFrame, texts: DataFrame, words: int, percent: int, groups
         groups = components(joined(groups, links))
         if links.count() * 100 <= held:
             break
-    rest = tree_join(open_cells(met, vectors, groups), percent, best=False).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    rest = tree_join(open_cells(met, vectors, groups, once=True), percent, best=False).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     return components(joined(groups, links_among(rest.distinct())))
 
 
