@@ -55,3 +55,10 @@ def test_in_range_equals_calendar_date_test(spark):
     a = df.where(in_range("ts", dt.date(2026, 4, 2), dt.date(2026, 4, 3))).collect()
     b = df.where(F.to_date("ts").between(dt.date(2026, 4, 2), dt.date(2026, 4, 3))).collect()
     assert sorted(a) == sorted(b) and len(a) == 4
+
+
+def test_report_counts_distinct_values_without_store_texts(spark, sample_dir):
+    steps = _plan(jobs.ra_hourly_sales(spark, sample_dir)).split("\n\n")
+    copies = [step for step in steps if ") Expand" in step.splitlines()[0] and "Arguments" in step]
+    assert copies and "hour_close" in copies[0]
+    assert not any("store_name" in step or "org_name" in step for step in copies)
