@@ -53,6 +53,21 @@ def test_stopped_replay_over_a_current_table_keeps_new_versions(spark, store):
     assert [r[0] for r in rows] == [current] == [3]
 
 
+def test_replayed_day_keeps_folders_without_its_rows(spark, store):
+    log = Log()
+    log.add("posper_ticket", "a", {"id": "a", "total_price": 1}, sync=BASE)
+    log.add("posper_ticket", "b", {"id": "b", "total_price": 1}, sync=BASE + dt.timedelta(days=40))
+    log.add("posper_ticket", "b", {"id": "b", "total_price": 2}, sync=BASE + dt.timedelta(days=41))
+    # Landed last, but older than what is stored.
+    log.add("posper_ticket", "b", {"id": "b", "total_price": 3}, sync=BASE, load=BASE + dt.timedelta(days=42))
+    out = runs.replay_daily(store, log.frame(spark))
+    assert sorted((r.ticket_id, int(r.total_price)) for r in out.collect()) == [("a", 1), ("b", 2)]
+    versions = {part.split("/")[-2] for part in store.parts("bronze_tickets")}
+    assert len(versions) == 2
+    days = store.commits().where("operation = 'replay_day'")
+    assert days.count() == 4 and days.select("progress").distinct().count() == 4
+
+
 def test_streams_read_logs_stored_as_folders(spark, sample_dir, store, tmp_path):
     raw = load_raw(spark, sample_dir)
     raw.staging.repartition(3).write.parquet(str(tmp_path / "pos_staging.parquet"))
