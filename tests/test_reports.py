@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
@@ -65,3 +67,13 @@ def test_anomaly_flags_need_history(spark, tables):
     out = reports.hourly_sales_anomalies(tables["ra_hourly_sales"])
     flagged = out.where("is_anomaly").collect()
     assert all(abs(r.z_score) > reports.ANOMALY_Z for r in flagged)
+
+
+def test_customer_sketches_are_not_all_held_at_full_size(spark):
+    rows = [("1", "c%d" % (i % 3000), dt.datetime(2024, 1, 1 + i % 2)) for i in range(12000)]
+    tickets = spark.createDataFrame(rows, "store_id string, customer_id string, date_close timestamp_ntz")
+    out = reports.approx_store_day_customers(tickets)
+    # A hash table of fixed buffers would hold a full sketch for every store and day.
+    assert " HashAggregate" not in out._jdf.queryExecution().executedPlan().toString()
+    found = {r.sale_date.day: r.approx_customers for r in out.collect()}
+    assert set(found) == {1, 2} and all(abs(n - 1500) <= 75 for n in found.values())
