@@ -99,6 +99,26 @@ def test_near_misses_that_share_many_keys_are_listed_once(spark):
     assert {p for p in alike if keys[p[0]] & keys[p[1]] & many} <= set(pairs) and len(alike & set(pairs)) > 100
 
 
+def test_keys_with_the_same_half_lose_no_pair(spark):
+    rnd = random.Random(7)
+    template = [f"field{i}" for i in range(160)]
+    texts = {i: _edited(template, rnd, 2) for i in range(40)}
+    points = overlap_join.points(_frame(spark, texts), 5, 80)
+    # Every other key gets the same upper half.
+    met = overlap_join.meetings(points).withColumn("key", F.expr("if(key % 2 = 0, key & 4294967295L, key)"))
+    crowded = met.groupBy("key").count().where(F.col("count") > overlap_join.FANOUT).select("key")
+    vectors = points.select("doc_id", F.col("n_shingles").alias("size"), "fine", "coarse")
+    groups = spark.createDataFrame([], "node long, component long")
+    cells = overlap_join.open_cells(met.join(crowded, "key", "left_semi"), vectors, groups, once=True)
+    assert cells.schema["earlier"].dataType.simpleString() == "array<int>"
+    found = {tuple(sorted((r.a, r.b))) for r in overlap_join.tree_join(cells, 80, best=False).collect()}
+    sets = {i: _shingles(t, 5) for i, t in texts.items()}
+    keys = {r.doc_id: set(r["keys"]) for r in met.join(crowded, "key").groupBy("doc_id").agg(F.collect_set("key").alias("keys")).collect()}
+    alike = {(a, b) for a, b in itertools.combinations(texts, 2) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])}
+    together = {(a, b) for a, b in alike if keys.get(a, set()) & keys.get(b, set())}
+    assert together and together <= found
+
+
 def test_pairs_of_a_large_group_come_in_blocks(monkeypatch):
     monkeypatch.setattr(overlap_join, "OPENED", 10)
     n = 500

@@ -25,7 +25,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.llm.bit_table import among, bit_table
@@ -341,6 +341,11 @@ def sets_of(docs: DataFrame, pairs: DataFrame, words: int) -> DataFrame:
     return texts.mapInArrow(build, "doc_id long, shingles array<long>")
 
 
+def short_key() -> Column:
+    """The upper half of a key."""
+    return F.shiftright("key", 32).cast("int")
+
+
 def open_cells(met: DataFrame, vectors: DataFrame, groups: DataFrame, once: bool = False) -> DataFrame:
     """The documents of each key that joins different components, with their counts, dealt out and sorted by key.
 
@@ -362,12 +367,16 @@ def open_cells(met: DataFrame, vectors: DataFrame, groups: DataFrame, once: bool
         "key", F.least("slice", "other").alias("i"), F.greatest("slice", "other").alias("j"), "slice", "doc_id", "component", "crowded"
     )
     if once:
+        # Half of each key is enough to name it, as long as no other crowded key has the same half:
+        # pairs that meet under those are just listed again.
+        named = open_keys.where("crowded").groupBy(short_key().alias("short")).agg(F.min("key").alias("key"), F.count(F.lit(1)).alias("keys"))
+        named = named.where("keys = 1").select("key", "short")
         # A document has a bounded number of keys.
-        under = sliced.where("crowded").groupBy("doc_id").agg(F.collect_set("key").alias("under"))
+        under = owned.join(named, "key").groupBy("doc_id").agg(F.collect_set("short").alias("under"))
         vectors = vectors.join(under, "doc_id", "left")
     counted = cells.join(vectors, "doc_id").withColumn("counts", F.when(F.col("crowded"), F.col("fine")).otherwise(F.col("coarse")))
     if once:
-        earlier = F.when(F.col("crowded"), F.filter("under", lambda key: key < F.col("key")))
+        earlier = F.when(F.col("crowded"), F.filter("under", lambda short: short < short_key()))
         counted = counted.withColumn("earlier", earlier).drop("under")
     return counted.drop("fine", "coarse", "crowded").repartition("key", "i", "j").sortWithinPartitions("key", "i", "j")
 
