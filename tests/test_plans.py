@@ -62,3 +62,27 @@ def test_report_counts_distinct_values_without_store_texts(spark, sample_dir):
     copies = [step for step in steps if ") Expand" in step.splitlines()[0] and "Arguments" in step]
     assert copies and "hour_close" in copies[0]
     assert not any("store_name" in step or "org_name" in step for step in copies)
+
+
+def test_first_load_shuffles_payloads_once(spark, store, sample_dir):
+    from tillflow.plans import runs
+    from tillflow.sources.store import PART_COLUMN
+
+    raw = load_raw(spark, sample_dir)
+    frames = []
+
+    def write(name, df, operation, layout, partition_by, **kwargs):
+        frames.append(layout(df.withColumn(PART_COLUMN, partition_by))._df)
+
+    store.write = write
+    runs.Pipeline(store, raw).first_load(bronze.TICKETS, raw.staging)
+    steps = [line for line in _plan(frames[0]).splitlines() if ") Exchange" in line and line.startswith("(")]
+    assert len(steps) == 1
+
+
+def test_stored_files_are_packed_tightly(spark, store):
+    from pyspark.sql import functions as F
+
+    store.write("numbers", spark.range(10), "seed")
+    files = [r.f for r in store.read("numbers").select(F.input_file_name().alias("f")).distinct().collect()]
+    assert files and all(".zstd." in f for f in files)
