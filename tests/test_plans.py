@@ -86,3 +86,20 @@ def test_stored_files_are_packed_tightly(spark, store):
     store.write("numbers", spark.range(10), "seed")
     files = [r.f for r in store.read("numbers").select(F.input_file_name().alias("f")).distinct().collect()]
     assert files and all(".zstd." in f for f in files)
+
+
+def test_report_over_shared_tables_types_tickets_once(spark, store, sample_dir):
+    from tests.conftest import same_rows
+    from tillflow.plans.models import build_all, report
+
+    raw = load_raw(spark, sample_dir)
+    staged = []
+
+    def stage(df, label):
+        staged.append(_plan(df).count("EqualTo(table_name,posper_ticket)"))
+        return store.stage(df, label)
+
+    shared = report(raw, stage)
+    assert sorted(staged) == [0, 1]
+    assert "EqualTo(table_name,posper_ticket" not in _plan(shared)
+    assert same_rows(shared, build_all(raw)["ra_hourly_sales"])
